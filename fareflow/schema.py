@@ -30,6 +30,37 @@ TRIP_SCHEMA = T.StructType([
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# The current monthly file layout, as delivered: timestamps without time zone,
+# 64-bit zone ids, the newer congestion fee. Streams declare it so every
+# arriving file is read with the same types.
+CURRENT_LAYOUT = T.StructType([
+    T.StructField("hvfhs_license_num", T.StringType()),
+    T.StructField("dispatching_base_num", T.StringType()),
+    T.StructField("originating_base_num", T.StringType()),
+    T.StructField("request_datetime", T.TimestampNTZType()),
+    T.StructField("on_scene_datetime", T.TimestampNTZType()),
+    T.StructField("pickup_datetime", T.TimestampNTZType()),
+    T.StructField("dropoff_datetime", T.TimestampNTZType()),
+    T.StructField("PULocationID", T.LongType()),
+    T.StructField("DOLocationID", T.LongType()),
+    T.StructField("trip_miles", T.DoubleType()),
+    T.StructField("trip_time", T.LongType()),
+    T.StructField("base_passenger_fare", T.DoubleType()),
+    T.StructField("tolls", T.DoubleType()),
+    T.StructField("bcf", T.DoubleType()),
+    T.StructField("sales_tax", T.DoubleType()),
+    T.StructField("congestion_surcharge", T.DoubleType()),
+    T.StructField("airport_fee", T.DoubleType()),
+    T.StructField("tips", T.DoubleType()),
+    T.StructField("driver_pay", T.DoubleType()),
+    T.StructField("shared_request_flag", T.StringType()),
+    T.StructField("shared_match_flag", T.StringType()),
+    T.StructField("access_a_ride_flag", T.StringType()),
+    T.StructField("wav_request_flag", T.StringType()),
+    T.StructField("wav_match_flag", T.StringType()),
+    T.StructField("cbd_congestion_fee", T.DoubleType()),
+])
+
 # Numeric trip columns that the trip profile describes.
 PROFILE_COLUMNS = [
     "trip_miles", "trip_time", "base_passenger_fare", "tolls", "bcf", "sales_tax",
