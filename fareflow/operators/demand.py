@@ -14,7 +14,7 @@ hitters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.config import DEMAND, DemandParams
@@ -66,9 +66,24 @@ def score_buckets(counts: DataFrame, baseline: DataFrame,
 
 
 def demand_signal(trips: DataFrame, params: DemandParams = DEMAND) -> DataFrame:
-    """Bucket counts of ``trips`` scored against a baseline fitted on them."""
+    """Bucket counts of ``trips`` scored against their own zone-hour-weekday history.
+
+    Same values as ``score_buckets(counts, fit_demand_baseline(counts))``, but
+    the baseline is a window over the bucket table, so the counts are computed
+    once and no join is needed. A window group holds the buckets of one zone at
+    one hour of the week - about four per week of data - so it stays small even
+    for the busiest zone. Null-zone buckets get no baseline.
+    """
     counts = bucket_counts(trips, params)
-    return score_buckets(counts, fit_demand_baseline(counts), params)
+    w = Window.partitionBy(*BASELINE_KEYS)
+    known = F.col("PULocationID").isNotNull()
+    scored = counts.withColumns({
+        "avg_demand": F.when(known, F.avg("trips_in_window").over(w)),
+        "std_demand": F.when(known, F.stddev_samp("trips_in_window").over(w)),
+    })
+    z = ratio(F.col("trips_in_window") - F.col("avg_demand"), F.col("std_demand"))
+    return scored.withColumn("demand_zscore", z).withColumn(
+        "high_demand", as_int_flag(F.col("demand_zscore") >= params.z_threshold))
 
 
 def attach_demand(trips: DataFrame, scored: DataFrame,

@@ -25,6 +25,13 @@ def fit_index(df: DataFrame, column: str, output: str,
                          handleInvalid=handle_invalid).fit(df)
 
 
+def fit_indexes(df: DataFrame, columns: list[str], outputs: list[str],
+                handle_invalid: str = "keep") -> StringIndexerModel:
+    """Fit frequency indexes of several columns in one pass over ``df``."""
+    return StringIndexer(inputCols=columns, outputCols=outputs, stringOrderType="frequencyDesc",
+                         handleInvalid=handle_invalid).fit(df)
+
+
 def index_labels(spark: SparkSession, model: StringIndexerModel,
                  label_col: str, index_col: str) -> DataFrame:
     """The fitted label -> index mapping as a small DataFrame."""

@@ -8,8 +8,9 @@ drop unlabelled rows -> write parquet.
 Shuffles: the fare baseline and bucket counts are partial aggregations; the
 baseline, demand baseline and zone lookup are small and joined by broadcast;
 only the bucket scores are joined to trips on (zone, bucket), a key without
-heavy hitters. Indexes are fitted on narrow projections (one column, or zone
-ids joined with the lookup) so fitting never re-runs the joined plan.
+heavy hitters. The three indexes are fitted together in one pass over a narrow
+projection (licence and zone ids joined with the lookup), so fitting never
+re-runs the joined plan.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from fareflow.operators.baseline import label_surge
 from fareflow.operators.clean import clean_trips
 from fareflow.operators.demand import attach_demand, demand_signal
-from fareflow.operators.encode import fit_index
+from fareflow.operators.encode import fit_indexes
 from fareflow.operators.features import (add_driver_pay_ratio, add_fee_flags, add_rates,
                                          add_time_features)
 from fareflow.plans import tables
@@ -36,15 +37,17 @@ def build_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     with_demand = attach_demand(labelled, demand_signal(cleaned))
     x = with_demand.transform(add_driver_pay_ratio).transform(add_fee_flags)
 
-    licences = cleaned.select("hvfhs_license_num")
-    x = fit_index(licences, "hvfhs_license_num", "license_index").transform(x)
-
-    boroughs = with_boroughs(cleaned.select("PULocationID", "DOLocationID"), zones)
-    x = with_boroughs(x, zones)
-    for side in ("PU", "DO"):
-        model = fit_index(boroughs, f"{side}_Borough", f"{side}_borough_index",
-                          handle_invalid="keep")
-        x = model.transform(x)
+    # One pass fits the licence and both borough indexes. Unmatched zones get
+    # the reserved borough index; a trip without licence is an error.
+    keys = with_boroughs(cleaned.select("hvfhs_license_num", "PULocationID", "DOLocationID"),
+                         zones)
+    model = fit_indexes(keys, ["hvfhs_license_num", "PU_Borough", "DO_Borough"],
+                        ["license_index", "PU_borough_index", "DO_borough_index"])
+    x = model.transform(with_boroughs(x, zones)).withColumn(
+        "license_index",
+        F.when(F.col("hvfhs_license_num").isNull(),
+               F.raise_error(F.lit("trip without platform licence"))
+               ).otherwise(F.col("license_index")))
 
     x = x.filter(F.col(LABEL).isNotNull())
     return x.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
