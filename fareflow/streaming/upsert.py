@@ -21,18 +21,25 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def _committed(spark: SparkSession, attempt: str) -> bool:
+    fs, p = _fs(spark, f"{attempt}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def committed_attempts(spark: SparkSession, table: str) -> list[str]:
     """One committed attempt folder per batch id (the first in name order)."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return []
     chosen = []
-    for batch in sorted(s.getPath() for s in fs.listStatus(root) if s.isDirectory()):
-        if not batch.getName().startswith("batch_id="):
+    for batch in _subfolders(spark, table):
+        if not batch.rstrip("/").rsplit("/", 1)[-1].startswith("batch_id="):
             continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch) if a.isDirectory())
-        done = [a for a in attempts if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-            a + "/_SUCCESS"))]
+        done = [a for a in _subfolders(spark, batch) if _committed(spark, a)]
         if done:
             chosen.append(done[0])
     return chosen
@@ -43,12 +50,8 @@ def batch_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         folder = f"{table}/batch_id={batch_id:020d}"
-        fs, _ = _fs(spark, folder)
-        for attempt in (fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(folder))
-                        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder)) else []):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(
-                    attempt.getPath().toString() + "/_SUCCESS")):
-                return
+        if any(_committed(spark, a) for a in _subfolders(spark, folder)):
+            return
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}"))
     return write
