@@ -89,3 +89,30 @@ def null_counts_by_month(df: DataFrame, source: str, columns: dict[str, str]) ->
             .agg(F.count(F.lit(1)).alias("rows"),
                  *[F.count_if(F.col(c).isNull()).alias(name) for name, c in columns.items()])
             .select(F.lit(source).alias("source_table"), "*"))
+
+
+def repeated_rows(df: DataFrame, source: str) -> DataFrame:
+    """Rows identical in every column: one summary row for ``source``.
+
+    trip_rows counts all rows, distinct_rows the different rows,
+    surplus_copies the rows a de-duplication would remove, repeated_groups the
+    rows present more than once and max_copies the largest number of copies of
+    one row. Nulls compare equal, as in ``dropDuplicates``.
+
+    The grouping key is the whole row, so the shuffle carries every column; the
+    map side pre-counts each group, so a row repeated very many times moves
+    once per task, not once per copy.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.agg(
+        F.sum("copies").alias("trip_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("copies") > 1).alias("repeated_groups"),
+        F.max("copies").alias("max_copies"),
+    ).select(F.lit(source).alias("source_table"),
+             F.coalesce("trip_rows", F.lit(0)).cast("bigint").alias("trip_rows"),
+             F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
+             (F.coalesce("trip_rows", F.lit(0)) - F.col("distinct_rows"))
+             .cast("bigint").alias("surplus_copies"),
+             F.col("repeated_groups").cast("bigint").alias("repeated_groups"),
+             F.coalesce("max_copies", F.lit(0)).cast("bigint").alias("max_copies"))

@@ -11,7 +11,7 @@ from fareflow.operators.clean import outlier_bounds
 from fareflow.operators.explore import monthly_volume, negative_waits
 from fareflow.plans import tables
 from fareflow.schema import PROFILE_COLUMNS
-from fareflow.sources.trips import load_trips, schema_drift
+from fareflow.sources.trips import load_trips, schema_drift, source_schema
 
 TAIL_PROBABILITIES = [0.001, 0.01, 0.99, 0.999, 0.9999]
 TAIL_COLUMNS = ["trip_miles", "trip_time", "base_passenger_fare", "driver_pay"]
@@ -76,3 +76,22 @@ def negative_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, fare total and mean fare per request month and licence."""
     return monthly_volume(tables.trips(spark, data_dir))
+
+
+def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip source: rows, distinct rows and surplus copies of identical rows.
+
+    Each source is compared in its own columns (not the target schema, which
+    drops some), so two rows count as copies only if every column they were
+    published with agrees. This is the exact check behind the pick-up-instant
+    report, which only hints at duplicates.
+    """
+    parts = []
+    for s in tables.TRIP_SOURCES:
+        path = tables.table_path(data_dir, s)
+        rows = load_trips(spark, path, target=source_schema(spark, path))
+        parts.append(prof.repeated_rows(rows, s))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

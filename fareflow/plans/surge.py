@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import baseline as bl
 from fareflow.operators.demand import attach_demand, demand_signal
+from fareflow.operators.explore import DAY_NAMES
 from fareflow.plans import tables
 from fareflow.sources.lookups import attach_zone
 
@@ -112,3 +113,53 @@ def borough_surge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("borough", "labelled_trips", "surge_trips",
                     (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),
                     "mean_multiplier"))
+
+
+def _surge_counts(trips: DataFrame, *keys: str) -> DataFrame:
+    return (trips.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("labelled_trips"),
+                 F.count_if(F.col("is_surge") == 1).alias("surge_trips"),
+                 F.avg("surge_multiplier").alias("mean_multiplier")))
+
+
+def surge_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surge share per pick-up and drop-off borough pair.
+
+    Shows whether surge pricing follows the direction of travel (into the
+    airports, out of Manhattan, ...). The zone lookup is joined by broadcast on
+    both ends, then the map side pre-aggregates to at most one row per borough
+    pair, so only a few dozen rows per task are shuffled. A zone id missing
+    from the lookup gives a null borough, kept as its own group.
+    """
+    zones = tables.zones(spark, data_dir)
+    trips = attach_zone(_labelled_only(spark, data_dir), zones, "PU", {"Borough": "pu_borough"})
+    trips = attach_zone(trips, zones, "DO", {"Borough": "do_borough"})
+    return (_surge_counts(trips, "pu_borough", "do_borough")
+            .select("pu_borough", "do_borough", "labelled_trips", "surge_trips",
+                    (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),
+                    "mean_multiplier"))
+
+
+def surge_by_weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 7 x 24 grid of surge share by request weekday and hour.
+
+    One row per (day_of_week, hour_of_day) cell, 168 in all, Sunday = 1 as in
+    the features; cells without a labelled trip show zero trips and a null
+    share, so the grid is complete for a heat map. The cells come from a
+    168-row range joined to the aggregate on both keys; the join is outer so
+    trips without a request time still appear, as a row with null keys. Both
+    sides hold at most 169 rows by construction.
+    """
+    counts = _surge_counts(_labelled_only(spark, data_dir), "day_of_week", "hour_of_day")
+    cells = spark.range(7 * 24).select(
+        (F.col("id") / 24 + 1).cast("int").alias("day_of_week"),
+        (F.col("id") % 24).cast("int").alias("hour_of_day"))
+    names = F.create_map(*[x for k, v in DAY_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    grid = cells.join(counts, ["day_of_week", "hour_of_day"], "full")
+    return (grid.select(
+        "day_of_week", names[F.col("day_of_week")].alias("day_name"), "hour_of_day",
+        F.coalesce("labelled_trips", F.lit(0)).cast("bigint").alias("labelled_trips"),
+        F.coalesce("surge_trips", F.lit(0)).cast("bigint").alias("surge_trips"),
+        F.try_divide(F.col("surge_trips"), F.col("labelled_trips")).alias("surge_share"),
+        "mean_multiplier")
+        .orderBy("day_of_week", "hour_of_day"))

@@ -93,6 +93,24 @@ def align_to_schema(df: DataFrame, target: T.StructType = TRIP_SCHEMA,
     return df.select(*cols)
 
 
+def source_schema(spark: SparkSession, paths: list[str] | str) -> T.StructType:
+    """Every column any trip file under ``paths`` declares, first-seen type and order.
+
+    Loading with this as the target keeps each source in its own columns, which
+    is what row-level checks such as exact duplicates compare.
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    files = discover_parquet_files(spark, paths)
+    if not files:
+        raise ValueError(f"no parquet trip files found under {paths}")
+    fields: OrderedDict[str, T.StructField] = OrderedDict()
+    for schema, _ in group_files_by_schema(spark, files).values():
+        for f in schema.fields:
+            fields.setdefault(f.name, T.StructField(f.name, f.dataType, True))
+    return T.StructType(list(fields.values()))
+
+
 def load_trips(spark: SparkSession, paths: list[str] | str,
                target: T.StructType = TRIP_SCHEMA, strict: bool = False) -> DataFrame:
     """Load every trip file under ``paths`` into one DataFrame in ``target``.

@@ -123,3 +123,19 @@ def test_auc_ties_and_single_class(spark):
     got = {r.split: r.auc for r in ev.auc(df, ["model", "split"]).collect()}
     assert got["a"] == pytest.approx(0.75)
     assert got["b"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_weekday_hour_grid_is_complete(spark, folder):
+    from tests.compare import data_root
+    d = str(data_root() / folder)
+    grid = surge.surge_by_weekday_hour_heatmap(spark, d).collect()
+    keyed = [r for r in grid if r.day_of_week is not None]
+    assert [(r.day_of_week, r.hour_of_day) for r in keyed] == [
+        (dow, h) for dow in range(1, 8) for h in range(24)]
+    labelled = (tables.labelled(spark, d).filter(F.col("is_surge").isNotNull())
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("is_surge").alias("s")).collect()[0])
+    assert sum(r.labelled_trips for r in grid) == labelled.n
+    assert sum(r.surge_trips for r in grid) == labelled.s
+    for r in keyed:
+        assert (r.surge_share is None) == (r.labelled_trips == 0)

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareflow.schema import TRIP_SCHEMA
+from fareflow.operators.profile import repeated_rows
 from fareflow.sources.trips import (discover_parquet_files, group_files_by_schema,
-                                    load_trips, schema_drift)
+                                    load_trips, schema_drift, source_schema)
 from tests.plans import plan_text
 
 
@@ -118,3 +119,45 @@ def test_drift_report_actions(spark, drift_folder):
     assert rows[("y2025", "cbd_congestion_fee")].target_type is None
     assert rows[("y2025", "request_datetime")].action == "cast"
     assert rows[("y2025", "request_datetime")].source_type == "timestamp_ntz"
+
+
+def test_source_schema_keeps_every_published_column(spark, drift_folder):
+    schema = source_schema(spark, drift_folder)
+    names = schema.fieldNames()
+    assert len(names) == len(set(names))
+    for extra in ("dispatching_base_num", "access_a_ride_flag", "cbd_congestion_fee"):
+        assert extra in names
+    rows = load_trips(spark, drift_folder, target=schema)
+    assert rows.count() == 15
+    assert rows.filter(F.col("cbd_congestion_fee").isNotNull()).count() == 3
+
+
+def test_repeated_rows_matches_brute_force(spark):
+    # Made-up rows: exact copies, copies with nulls and NaN, rows differing
+    # only in one column, and one row repeated far more than the others.
+    base = ("HV0003", dt.datetime(2025, 1, 1, 8), 10, 4.0, "N")
+    rows = ([base] * 40
+            + [("HV0003", dt.datetime(2025, 1, 1, 8), 10, 4.0, "Y")]
+            + [("HV0005", None, None, float("nan"), None)] * 3
+            + [("HV0005", None, None, None, None)] * 2
+            + [("HV0004", dt.datetime(2025, 1, 2, 9), 11, 1.0, " ")])
+    df = spark.createDataFrame(rows, "lic string, t timestamp_ntz, zone int, miles double, "
+                                     "flag string").repartition(5)
+    got = repeated_rows(df, "made_up").collect()[0]
+    counts = {}
+    for r in rows:
+        key = tuple("nan" if isinstance(v, float) and v != v else v for v in r)
+        counts[key] = counts.get(key, 0) + 1
+    assert got.source_table == "made_up"
+    assert got.trip_rows == len(rows) == 47
+    assert got.distinct_rows == len(counts) == 5
+    assert got.surplus_copies == len(rows) - len(counts)
+    assert got.repeated_groups == sum(1 for c in counts.values() if c > 1) == 3
+    assert got.max_copies == max(counts.values()) == 40
+
+
+def test_repeated_rows_of_no_rows(spark):
+    df = spark.createDataFrame([], "a string, b int")
+    got = repeated_rows(df, "empty").collect()[0]
+    assert (got.trip_rows, got.distinct_rows, got.surplus_copies, got.repeated_groups,
+            got.max_copies) == (0, 0, 0, 0, 0)
