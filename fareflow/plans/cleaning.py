@@ -12,7 +12,7 @@ from fareflow.operators.explore import pay_by_platform
 from fareflow.operators.features import add_driver_pay_ratio, add_fee_flags
 from fareflow.plans import tables
 from fareflow.schema import TRIP_COLUMNS
-from fareflow.sources.lookups import attach_zone
+from fareflow.sources.lookups import attach_zone, zones_are_small
 
 FARE_BAND_PROBABILITIES = [0.001, 0.01, 0.99, 0.999]
 CLEAN_PROFILE_COLUMNS = ["base_passenger_fare", "trip_miles", "trip_time", "driver_pay",
@@ -67,10 +67,12 @@ def fee_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_congestion_surcharge")
 
 
-def with_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def with_boroughs(trips: DataFrame, zones: DataFrame, small: bool | None = None) -> DataFrame:
     """Pick-up and drop-off borough names (PU_Borough, DO_Borough)."""
-    trips = attach_zone(trips, zones, "PU", {"Borough": "PU_Borough"})
-    return attach_zone(trips, zones, "DO", {"Borough": "DO_Borough"})
+    if small is None:
+        small = zones_are_small(zones)
+    trips = attach_zone(trips, zones, "PU", {"Borough": "PU_Borough"}, small)
+    return attach_zone(trips, zones, "DO", {"Borough": "DO_Borough"}, small)
 
 
 def zone_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from fareflow.config import EXPLORE
 from fareflow.functions import hour_utc, weekday_utc
 from fareflow.operators import explore as ex
 from fareflow.plans import tables
-from fareflow.sources.lookups import attach_zone, small_side
+from fareflow.sources.lookups import attach_zone, small_side, zones_are_small
 
 
 def trips_per_request_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,9 @@ def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = tables.zones(spark, data_dir)
     trips = tables.trips(spark, data_dir).select("PULocationID", "DOLocationID",
                                                  "base_passenger_fare")
-    trips = attach_zone(trips, zones, "PU", {"Borough": "pu_borough"})
-    trips = attach_zone(trips, zones, "DO", {"Borough": "do_borough"})
+    small = zones_are_small(zones)
+    trips = attach_zone(trips, zones, "PU", {"Borough": "pu_borough"}, small)
+    trips = attach_zone(trips, zones, "DO", {"Borough": "do_borough"}, small)
     return ex.borough_flows(trips)
 
 

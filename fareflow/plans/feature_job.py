@@ -27,6 +27,7 @@ from fareflow.operators.features import (add_driver_pay_ratio, add_fee_flags, ad
 from fareflow.plans import tables
 from fareflow.plans.cleaning import with_boroughs
 from fareflow.schema import FEATURE_TABLE_SCHEMA, LABEL
+from fareflow.sources.lookups import zones_are_small
 from fareflow.session import new_work_path
 
 
@@ -39,11 +40,12 @@ def build_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     # One pass fits the licence and both borough indexes. Unmatched zones get
     # the reserved borough index; a trip without licence is an error.
+    small = zones_are_small(zones)
     keys = with_boroughs(cleaned.select("hvfhs_license_num", "PULocationID", "DOLocationID"),
-                         zones)
+                         zones, small)
     model = fit_indexes(keys, ["hvfhs_license_num", "PU_Borough", "DO_Borough"],
                         ["license_index", "PU_borough_index", "DO_borough_index"])
-    x = model.transform(with_boroughs(x, zones)).withColumn(
+    x = model.transform(with_boroughs(x, zones, small)).withColumn(
         "license_index",
         F.when(F.col("hvfhs_license_num").isNull(),
                F.raise_error(F.lit("trip without platform licence"))

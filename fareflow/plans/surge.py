@@ -9,7 +9,7 @@ from fareflow.operators import baseline as bl
 from fareflow.operators.demand import attach_demand, demand_signal
 from fareflow.operators.explore import DAY_NAMES
 from fareflow.plans import tables
-from fareflow.sources.lookups import attach_zone
+from fareflow.sources.lookups import attach_zone, zones_are_small
 
 
 def fare_median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +132,10 @@ def surge_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     from the lookup gives a null borough, kept as its own group.
     """
     zones = tables.zones(spark, data_dir)
-    trips = attach_zone(_labelled_only(spark, data_dir), zones, "PU", {"Borough": "pu_borough"})
-    trips = attach_zone(trips, zones, "DO", {"Borough": "do_borough"})
+    small = zones_are_small(zones)
+    trips = attach_zone(_labelled_only(spark, data_dir), zones, "PU", {"Borough": "pu_borough"},
+                        small)
+    trips = attach_zone(trips, zones, "DO", {"Borough": "do_borough"}, small)
     return (_surge_counts(trips, "pu_borough", "do_borough")
             .select("pu_borough", "do_borough", "labelled_trips", "surge_trips",
                     (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),

@@ -35,15 +35,18 @@ def read_platform_names(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("hvfhs_license_num", "business_name")
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension for broadcast after checking it is small.
 
     Counting at most ``max_rows + 1`` rows bounds the check itself. A larger
     table is returned unmarked, so the planner (with AQE) picks the join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def zone_attributes(zones: DataFrame, prefix: str, columns: dict[str, str]) -> DataFrame:
@@ -59,14 +62,26 @@ def zone_attributes(zones: DataFrame, prefix: str, columns: dict[str, str]) -> D
     return out.filter(F.col(key).isNotNull()).dropDuplicates([key])
 
 
+def zones_are_small(zones: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether the zone lookup (distinct numeric ids) is small enough to broadcast.
+
+    Every ``zone_attributes`` projection of one lookup has the same rows, so a
+    job joining several of them checks once and passes the answer on.
+    """
+    return is_small(zone_attributes(zones, "", {}), max_rows)
+
+
 def attach_zone(trips: DataFrame, zones: DataFrame, prefix: str,
-                columns: dict[str, str], checked_small: bool = True) -> DataFrame:
+                columns: dict[str, str], small: bool | None = None) -> DataFrame:
     """Left-join zone attributes onto trips by ``{prefix}LocationID``.
 
     Never adds or removes trip rows: the lookup key is unique, and a null or
-    unknown id gives null attributes.
+    unknown id gives null attributes. ``small`` is the answer of
+    ``zones_are_small`` when the caller has it; otherwise the lookup is checked
+    here. Only a small lookup is broadcast.
     """
     side = zone_attributes(zones, prefix, columns)
-    if checked_small:
-        side = small_side(side)
-    return trips.join(side, on=f"{prefix}LocationID", how="left")
+    if small is None:
+        small = zones_are_small(zones)
+    return trips.join(F.broadcast(side) if small else side, on=f"{prefix}LocationID",
+                      how="left")
