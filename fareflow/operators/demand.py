@@ -104,3 +104,36 @@ def zone_profile(scored: DataFrame) -> DataFrame:
                  F.max("trips_in_window").alias("peak_trips"),
                  F.count_if(F.col("high_demand") == 1).alias("high_buckets"),
                  F.count_if(F.col("demand_zscore").isNull()).alias("null_scores")))
+
+
+def high_demand_episodes(scored: DataFrame, params: DemandParams = DEMAND) -> DataFrame:
+    """Runs of consecutive high-demand buckets per pick-up zone.
+
+    Each row is one episode: its zone, start (the first bucket's start), end
+    (the last bucket's end), number of buckets, trips and peak z-score. Buckets
+    are consecutive when their numbers differ by one; a bucket without trips
+    or without a high-demand flag ends the run. Within a zone the high buckets
+    are numbered in time order, and ``bucket - number`` is constant along a
+    run, so one aggregation on (zone, that difference) collects each run.
+
+    The window sorts each zone's high-demand buckets only: at most one row per
+    zone and 15-minute bucket of the whole span, however many trips a zone has.
+    """
+    width = params.bucket_seconds
+    high = scored.filter(F.col("high_demand") == 1).select(
+        *BUCKET_KEYS, "trips_in_window", "demand_zscore")
+    order = Window.partitionBy("PULocationID").orderBy("time_bucket")
+    runs = high.withColumn("run", F.col("time_bucket") - F.row_number().over(order))
+    episodes = runs.groupBy("PULocationID", "run").agg(
+        F.min("time_bucket").alias("first_bucket"),
+        F.max("time_bucket").alias("last_bucket"),
+        F.count(F.lit(1)).alias("buckets"),
+        F.sum("trips_in_window").alias("trips"),
+        F.max("demand_zscore").alias("peak_zscore"))
+    return episodes.select(
+        "PULocationID",
+        F.timestamp_seconds(F.col("first_bucket") * width).alias("episode_start"),
+        F.timestamp_seconds((F.col("last_bucket") + 1) * width).alias("episode_end"),
+        F.col("buckets").cast("int").alias("buckets"),
+        F.col("trips").cast("bigint").alias("trips"),
+        "peak_zscore")

@@ -113,3 +113,43 @@ def test_window_and_joined_demand_baselines_agree(spark, small_dir):
 def _rounded_rows(df):
     rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()]
     return sorted(rows, key=lambda r: tuple((v is None, v if v is not None else 0) for v in r))
+
+
+def _episodes_brute_force(rows, width=900):
+    """Runs of consecutive high buckets per zone, by walking each zone in order."""
+    out = []
+    by_zone = {}
+    for zone, bucket, trips, z, high in rows:
+        if high == 1:
+            by_zone.setdefault(zone, []).append((bucket, trips, z))
+    for zone, items in by_zone.items():
+        items.sort()
+        run = [items[0]]
+        for item in items[1:]:
+            if item[0] == run[-1][0] + 1:
+                run.append(item)
+            else:
+                out.append((zone, run))
+                run = [item]
+        out.append((zone, run))
+    return sorted((zone, run[0][0] * width, (run[-1][0] + 1) * width, len(run),
+                   sum(t for _, t, _ in run), max(z for _, _, z in run))
+                  for zone, run in out)
+
+
+def test_high_demand_episodes_match_brute_force(spark):
+    # Made-up bucket scores: runs broken by gaps, by low buckets and by
+    # unscored (null) buckets, a one-bucket run, and a zone without any.
+    rows = [(10, 100, 9, 2.0, 1), (10, 101, 12, 3.5, 1), (10, 102, 4, 0.1, 0),
+            (10, 103, 8, 1.6, 1), (10, 105, 7, 1.9, 1), (10, 106, 7, 1.7, 1),
+            (10, 107, 6, None, None), (10, 108, 9, 2.2, 1),
+            (20, 100, 30, 1.5, 1), (20, 101, 31, 1.8, 1), (20, 102, 33, 2.9, 1),
+            (30, 100, 5, 0.5, 0), (30, 101, 5, None, None)]
+    scored = spark.createDataFrame(
+        rows, "PULocationID bigint, time_bucket bigint, trips_in_window bigint, "
+              "demand_zscore double, high_demand int").repartition(3)
+    got = dm.high_demand_episodes(scored).select(
+        "PULocationID", F.unix_seconds("episode_start"), F.unix_seconds("episode_end"),
+        "buckets", "trips", "peak_zscore").collect()
+    assert sorted(tuple(r) for r in got) == _episodes_brute_force(rows)
+    assert len(got) == 5
