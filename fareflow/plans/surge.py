@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.functions import month_start
 from fareflow.operators import baseline as bl
 from fareflow.operators.demand import attach_demand, demand_signal
 from fareflow.operators.explore import DAY_NAMES
+from fareflow.operators.features import add_driver_pay_ratio
 from fareflow.plans import tables
 from fareflow.sources.lookups import attach_zone, zones_are_small
 
@@ -165,3 +167,33 @@ def surge_by_weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFra
         F.try_divide(F.col("surge_trips"), F.col("labelled_trips")).alias("surge_share"),
         "mean_multiplier")
         .orderBy("day_of_week", "hour_of_day"))
+
+
+def surge_driver_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per platform and surge label: fares, driver pay and the drivers' share.
+
+    Answers whether drivers share in surge prices: pay_share is total driver
+    pay over total fare; mean_pay_ratio averages the per-trip ratio, capped as
+    in the features.
+    """
+    trips = _labelled_only(spark, data_dir).transform(add_driver_pay_ratio)
+    return (trips.groupBy("hvfhs_license_num", "is_surge")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg("base_passenger_fare").alias("mean_fare"),
+                 F.avg("driver_pay").alias("mean_driver_pay"),
+                 F.avg("driver_pay_ratio").alias("mean_pay_ratio"),
+                 F.sum("driver_pay").alias("__pay"),
+                 F.sum("base_passenger_fare").alias("__fare"))
+            .select("hvfhs_license_num", "is_surge", "trips", "mean_fare", "mean_driver_pay",
+                    "mean_pay_ratio",
+                    F.try_divide(F.col("__pay"), F.col("__fare")).alias("pay_share")))
+
+
+def monthly_surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled trips, surge trips and surge share per platform and request month."""
+    return (_labelled_only(spark, data_dir)
+            .groupBy("hvfhs_license_num", month_start("request_datetime").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("labelled_trips"),
+                 F.count_if(F.col("is_surge") == 1).alias("surge_trips"))
+            .withColumn("surge_share", F.col("surge_trips") / F.col("labelled_trips"))
+            .orderBy("hvfhs_license_num", "month_start"))
