@@ -9,10 +9,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written against. Times are interpreted in UTC, and AQE
 # re-plans joins (broadcasting aggregates that turn out small) and splits skewed
-# shuffle partitions at run time.
+# shuffle partitions at run time. The runtime broadcast limit applies to sizes
+# AQE has measured; it is set above the fare baseline's worst case (licences x
+# zones x 24 hours x 7 weekdays, about 7 MB), which does not grow with the
+# number of trips, while per-bucket tables stay far above it.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
