@@ -197,3 +197,18 @@ def monthly_surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("is_surge") == 1).alias("surge_trips"))
             .withColumn("surge_share", F.col("surge_trips") / F.col("labelled_trips"))
             .orderBy("hvfhs_license_num", "month_start"))
+
+
+def surge_by_service_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pick-up service zone (airports, core, outer ...): surge share and multiplier.
+
+    Airport pick-ups are priced differently from street pick-ups; this splits
+    the surge share along the lookup's service-zone classes. An id missing from
+    the lookup gives a null service zone, kept as its own row.
+    """
+    trips = attach_zone(_labelled_only(spark, data_dir), tables.zones(spark, data_dir),
+                        "PU", {"service_zone": "service_zone"})
+    return (_surge_counts(trips, "service_zone")
+            .select("service_zone", "labelled_trips", "surge_trips",
+                    (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),
+                    "mean_multiplier"))
