@@ -212,3 +212,31 @@ def surge_by_service_zone(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("service_zone", "labelled_trips", "surge_trips",
                     (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),
                     "mean_multiplier"))
+
+
+def surge_during_demand_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pick-up zone: surge share inside and outside high-demand buckets.
+
+    A trip is inside an episode when its zone's 15-minute request bucket is
+    flagged high demand. surge_lift is the inside share over the outside share,
+    so a value above 1 means surge pricing follows the zone's demand spikes.
+    Trips in buckets that could not be scored are counted apart. The trip to
+    bucket join is the same one the features use; the per-zone counts are
+    partial aggregations, so a busy zone is pre-counted in every task.
+    """
+    trips = _surge_with_demand(spark, data_dir).filter(F.col("is_surge").isNotNull())
+    high, low, surge = (F.col("high_demand") == 1), (F.col("high_demand") == 0), \
+        (F.col("is_surge") == 1)
+    counts = trips.groupBy("PULocationID").agg(
+        F.count_if(high).alias("high_demand_trips"),
+        F.count_if(high & surge).alias("high_demand_surge_trips"),
+        F.count_if(low).alias("other_trips"),
+        F.count_if(low & surge).alias("other_surge_trips"),
+        F.count_if(F.col("high_demand").isNull()).alias("unscored_trips"))
+    inside = F.try_divide(F.col("high_demand_surge_trips"), F.col("high_demand_trips"))
+    outside = F.try_divide(F.col("other_surge_trips"), F.col("other_trips"))
+    return counts.select(
+        "PULocationID", "high_demand_trips", "high_demand_surge_trips",
+        inside.alias("high_demand_surge_share"), "other_trips", "other_surge_trips",
+        outside.alias("other_surge_share"), "unscored_trips",
+        F.try_divide(inside, outside).alias("surge_lift"))

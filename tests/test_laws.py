@@ -139,3 +139,19 @@ def test_weekday_hour_grid_is_complete(spark, folder):
     assert sum(r.surge_trips for r in grid) == labelled.s
     for r in keyed:
         assert (r.surge_share is None) == (r.labelled_trips == 0)
+
+
+def test_demand_episode_surge_counts_add_up_to_the_crosstab(spark, small_dir):
+    per_zone = surge.surge_during_demand_episodes(spark, small_dir).collect()
+    cells = {(r.is_surge, r.high_demand): r.trips
+             for r in surge.high_demand_surge_crosstab(spark, small_dir).collect()}
+    assert sum(r.high_demand_surge_trips for r in per_zone) == cells.get((1, 1), 0)
+    assert sum(r.high_demand_trips for r in per_zone) == \
+        cells.get((1, 1), 0) + cells.get((0, 1), 0)
+    assert sum(r.other_surge_trips for r in per_zone) == cells.get((1, 0), 0)
+    assert sum(r.other_trips for r in per_zone) == cells.get((1, 0), 0) + cells.get((0, 0), 0)
+    assert sum(r.unscored_trips for r in per_zone) == \
+        cells.get((1, None), 0) + cells.get((0, None), 0)
+    for r in per_zone:
+        if r.surge_lift is not None:
+            assert abs(r.surge_lift - r.high_demand_surge_share / r.other_surge_share) < 1e-9
