@@ -131,7 +131,7 @@ def find_licenses(documents: DataFrame, text: str = "text", key: str = "doc_id")
         F.first("key").alias(key), F.first("n_words").alias("n_words"),
         F.sort_array(F.collect_list(F.when(F.col("priority") == len(FORMS), phrase)))
         .alias("places"),
-        F.sort_array(F.collect_list(F.when("stays", detection))).alias("detections")).drop("row")
+        F.sort_array(F.collect_list(F.when(F.col("stays"), detection))).alias("detections")).drop("row")
 
 
 def _resolved(placed: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _resolved(placed: DataFrame) -> DataFrame:
     after = order.rowsBetween(1, Window.unboundedFollowing)
     outer = placed.withColumn("outer", F.coalesce(F.max("end").over(before) < F.col("end"),
                                                   F.col("rule").isNotNull()))
-    own = F.when("outer", F.struct("start", "end", "priority"))
+    own = F.when(F.col("outer"), F.struct("start", "end", "priority"))
     near = outer.withColumns({"last": F.last(own, ignorenulls=True).over(before),
                               "next": F.first(own, ignorenulls=True).over(after)})
     beaten = (F.coalesce(F.expr("last.end >= start and last.priority <= priority"), F.lit(False))

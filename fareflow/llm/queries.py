@@ -53,8 +53,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(some, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint")
-              .alias(f"n_{kind}") for kind in secrets.STRONG]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in secrets.STRONG]
     return spans.select("doc_id", *counts, F.sha2(listed(strong), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

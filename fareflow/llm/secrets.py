@@ -66,9 +66,10 @@ def find_secrets(documents: DataFrame, text: str = "text", key: str = "doc_id",
     without listing pairs.
     """
     names = F.lit(list(PATTERNS))
-    found = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-        F.explode_outer(_candidates(F.col(text))).alias("c")).select("row", "key", "c.*")
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"),
+                                F.col(key).alias("key"), F.col(text).alias("text"))
+    found = numbered.select("row", "key", F.explode_outer(
+        _candidates(F.col("text"))).alias("c")).select("row", "key", "c.*")
     placed = with_positions(found.repartition("row"), "row", "kind").where(
         "kind is null or holds").withColumn("name", F.get(names, F.col("kind")))
     order = Window.partitionBy("row").orderBy("start", "kind")

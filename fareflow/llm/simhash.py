@@ -94,17 +94,21 @@ def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 2,
     """
     width = -(-BITS // segments)
     radius, spare = divmod(max_bits, segments)
-    parts = [(F.shiftrightunsigned("print", F.lit(i * width)).bitwiseAND(
+    parts = [(F.shiftrightunsigned("print", i * width).bitwiseAND(
         F.lit((1 << min(width, BITS - i * width)) - 1 if segments > 1 else -1)),
         min(width, BITS - i * width), radius if i <= spare else radius - 1)
         for i in range(segments)]
     table = prints.select("print", F.explode(F.array(*[
         F.struct(F.lit(i).alias("part"), value.alias("value"))
         for i, (value, _, _) in enumerate(parts)])).alias("s")).select("print", "s.*")
+
+    def ball(part: int, value: Column, bits: int, r: int) -> Column:
+        return F.transform(_masks(bits, r), lambda m: F.struct(
+            F.lit(part).alias("part"), value.bitwiseXOR(m).alias("value")))
+
     probes = prints.select("print", F.explode(F.concat(*[
-        F.transform(_masks(bits, r), lambda m, i=i, value=value: F.struct(
-            F.lit(i).alias("part"), value.bitwiseXOR(m).alias("value")))
-        for i, (value, bits, r) in enumerate(parts) if r >= 0])).alias("s")).select("print", "s.*")
+        ball(i, *part) for i, part in enumerate(parts) if part[-1] >= 0])).alias("s")).select(
+        "print", "s.*")
     large = stored(table.groupBy("part", "value").count()
                    .where(F.col("count") > bucket_rows).drop("count"), "large-buckets")
     few = table.join(large, ["part", "value"], "left_anti")
