@@ -30,7 +30,7 @@ class CleaningBounds:
 class SurgeParams:
     """A trip is surge-priced when fare per mile >= threshold x its group median."""
     threshold: float = 1.25
-    median_accuracy: int = 10_000
+    median_accuracy: int = 25_000
     group_keys: tuple[str, ...] = ("hvfhs_license_num", "PULocationID",
                                    "hour_of_day", "day_of_week")
 

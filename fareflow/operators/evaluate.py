@@ -65,12 +65,12 @@ def auc(df: DataFrame, group_cols: list[str], label: str = "label",
     a group has no positives or no negatives.
     """
     levels = running_sums(score_levels(df, group_cols, label, score), group_cols, ["neg"])
-    credit = F.col("pos") * (F.col("before_neg") + F.lit(0.5) * F.col("neg"))
+    credit = F.col("pos").cast("double") * (F.col("before_neg") + F.lit(0.5) * F.col("neg"))
     out = levels.groupBy(*group_cols).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
         F.sum(credit).alias("__credit"))
     value = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                   F.col("__credit") / (F.col("positives") * F.col("negatives")))
+                   F.col("__credit") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*group_cols, F.col("positives").cast("bigint"),
                       F.col("negatives").cast("bigint"), value.alias("auc"))
 
@@ -198,7 +198,9 @@ def best_f1_threshold(df: DataFrame, group_cols: list[str], label: str = "label"
     curve = curve.withColumns({
         "precision": _safe(F.col("tp"), F.col("tp") + F.col("fp_")),
         "recall": _safe(F.col("tp"), F.col("positives")),
-    }).withColumn("f1", _f1(F.col("precision"), F.col("recall")))
+        # One division, so thresholds with the same counts tie exactly.
+        "f1": _safe(2 * F.col("tp"), F.col("positives") + F.col("tp") + F.col("fp_")),
+    })
     best = curve.groupBy(*group_cols).agg(
         F.max("positives").alias("positives"),
         F.max_by(F.struct("score", "precision", "recall", "f1"),

@@ -13,8 +13,8 @@ rated AS (
     FROM curve
 ),
 f AS (
-    SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
-                   ELSE 2 * precision * recall / (precision + recall) END AS f1
+    SELECT *, CASE WHEN positives + tp + fp = 0 THEN 0.0
+                   ELSE 2 * tp / (positives + tp + fp) END AS f1
     FROM rated
 )
 SELECT model, split,

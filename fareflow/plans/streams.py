@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fareflow.session import new_work_path
 from fareflow.streaming import trips as st
 
-# Current-layout trip files of a data folder.
-CURRENT_FILES = "hv_trips*.parquet"
+
+def _trips(data_dir: str) -> str:
+    """Current-layout trip tables of a data folder, each one file or a folder of files."""
+    return f"{data_dir}/hv_trips*.parquet"
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -23,23 +25,23 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving trip files appended exactly once to a typed trip table."""
     table, progress = _paths(spark, "trip_ingest")
-    return st.ingest(spark, data_dir, table, progress, CURRENT_FILES)
+    return st.ingest(spark, _trips(data_dir), table, progress)
 
 
 def streaming_bucket_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """15-minute zone demand counts kept current as cleaned trips stream in."""
     table, progress = _paths(spark, "bucket_demand")
-    return st.maintain_bucket_demand(spark, data_dir, table, progress, CURRENT_FILES)
+    return st.maintain_bucket_demand(spark, _trips(data_dir), table, progress)
 
 
 def streaming_platform_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips, fare and pay totals per licence over the raw stream."""
     table, progress = _paths(spark, "platform_hourly")
-    return st.maintain_platform_hourly(spark, data_dir, table, progress, CURRENT_FILES)
+    return st.maintain_platform_hourly(spark, _trips(data_dir), table, progress)
 
 
 def streaming_high_demand_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-demand zone buckets over the streamed bucket counts."""
     table, progress = _paths(spark, "bucket_demand")
-    buckets = st.maintain_bucket_demand(spark, data_dir, table, progress, CURRENT_FILES)
+    buckets = st.maintain_bucket_demand(spark, _trips(data_dir), table, progress)
     return st.high_demand_buckets(buckets)

@@ -25,18 +25,17 @@ from fareflow.streaming.upsert import batch_writer, read_current
 
 
 def trip_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                layout: T.StructType = CURRENT_LAYOUT, files_per_batch: int = 1) -> DataFrame:
-    """New trip files under ``folder`` matching ``file_pattern``, in the target schema.
+                layout: T.StructType = CURRENT_LAYOUT, files_per_batch: int | None = None) -> DataFrame:
+    """New trip files under ``folder`` (a path or a glob) matching ``file_pattern``, in the target schema.
 
     Every file is read with the declared ``layout`` (a file that does not fit
     it fails the batch instead of silently changing types).
     """
     ensure_utc(spark)
-    raw = (spark.readStream.schema(layout)
-           .option("pathGlobFilter", file_pattern)
-           .option("maxFilesPerTrigger", files_per_batch)
-           .parquet(folder))
-    return align_to_schema(raw, TRIP_SCHEMA)
+    reader = spark.readStream.schema(layout).option("pathGlobFilter", file_pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return align_to_schema(reader.parquet(folder), TRIP_SCHEMA)
 
 
 def run_until_caught_up(writer, checkpoint: str):
