@@ -6,16 +6,81 @@ Every function takes ``(spark, data_dir)`` and returns a DataFrame over the whol
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm import (decontaminate, language, licenses, packing, secrets, simhash)
+from fareflow.llm import (decontaminate, fingerprints, html, language, licenses, packing, repeats,
+                          secrets, simhash)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprints of every document and of an edited form of it.
+
+    The edit replaces the second half of a text by the beginning of the next document.
+    The likeness to the edited text and to the next document show how far a
+    fingerprint tells a partly rewritten text from an unrelated one.
+    """
+    ordered = fingerprints.with_next_in_order(_documents(spark, data_dir), "doc_id", "text")
+    return ordered.mapInArrow(_compare_with_edits, """
+        doc_id long, n_chars long, edited_sha256 string, fingerprint string,
+        edited_fingerprint string, near_edited double, near_next double""")
+
+
+def _compare_with_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+             "near_edited", "near_next"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(),
+             pa.float64()]
+
+    def compared(doc_id, text, own, following, theirs) -> tuple:
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        changed = fingerprints.order_minhash(edited)
+        return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(),
+                fingerprints.as_hex(own), fingerprints.as_hex(changed),
+                fingerprints.likeness(own, changed), fingerprints.likeness(own, theirs))
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * len(names)
+        return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    nothing = "", fingerprints.order_minhash("")
+    waiting = None
+    for batch in batches:
+        rows = []
+        for doc_id, text, bucket, copy in zip(*batch.columns):
+            text, bucket = text.as_py(), bucket.as_py()
+            own = fingerprints.order_minhash(text)
+            if waiting:
+                rows.append(compared(*waiting[1:], *((text, own) if bucket == waiting[0] else nothing)))
+            waiting = None if copy.as_py() else (bucket, doc_id.as_py(), text, own)
+        yield table(rows)
+    if waiting:
+        yield table([compared(*waiting[1:], *nothing)])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that stand elsewhere too."""
+    return repeats.without_repeats(_documents(spark, data_dir), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return html.with_main_text(pages.select("page_id", "url", "html")).select(
+        "page_id", "url", F.col("main_text").alias("text"),
+        F.length("main_text").cast("bigint").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_bits=2)
