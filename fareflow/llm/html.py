@@ -186,7 +186,8 @@ def _fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, page in zip(frame["host"], frame["html"]):
             new = page_wrapper(page_blocks(page))
             wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-    yield _as_frame(wrappers)
+    if wrappers:
+        yield _as_frame(wrappers)
 
 
 def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,7 +197,8 @@ def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, parts in zip(frame["host"], frame["parts"]):
             new = [Part(**(p if isinstance(p, dict) else p.asDict())) for p in parts]
             wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-    yield _as_frame(wrappers)
+    if wrappers:
+        yield _as_frame(wrappers)
 
 
 def _as_frame(wrappers: dict[str, list[Part]]) -> pd.DataFrame:

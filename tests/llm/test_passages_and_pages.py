@@ -122,6 +122,13 @@ def test_page_texts(spark, tmp_path):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_page_tables_with_empty_partitions(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/1", "<main>Text</main>")],
+                                  "page_id long, url string, html string")
+    assert html.with_main_text(pages.repartition(4)).first().main_text == "Text"
+    assert html.with_main_text(pages.limit(0)).count() == 0
+
+
 def test_wrapper_marks_optional_repeated_and_slots():
     one, other = (html.page_wrapper(html.page_blocks(p)) for p in (
         "<div class=top>Hi</div><main><p>a<p>b</main>", "<div class=top>Hi</div><div class=x>y</div><main>c</main>"))
