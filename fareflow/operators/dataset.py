@@ -141,16 +141,21 @@ def assemble(df: DataFrame, features: list[str], output: str = "features") -> Da
                            handleInvalid="skip").transform(df)
 
 
-def split_three(df: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """70 / 15 / 15 train, validation and test: a 70/30 split, then the 30 halved.
+def row_draw(seed: int) -> Column:
+    """A number from 0 up to 1 that a row's file and place in it fix.
 
-    Each row is placed independently (repeated rows too). Membership depends
-    only on the input and its partitioning, so a rerun over the same input
-    reproduces it.
+    It works on tables read straight from parquet files. A rerun draws the same numbers
+    however the scan is partitioned, and repeated rows draw their own.
     """
-    train, rest = df.randomSplit([0.70, 0.30], seed)
-    validation, test = rest.randomSplit([0.5, 0.5], seed)
-    return train, validation, test
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return F.pmod(place, F.lit(1 << 30)) / (1 << 30)
+
+
+def with_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``split``: train for about 70 % of the rows, validation and test for 15 % each."""
+    draw = row_draw(seed)
+    return df.withColumn("split", F.when(draw < 0.70, "train").when(draw < 0.85, "validation")
+                         .otherwise("test"))
 
 
 def materialize(df: DataFrame) -> DataFrame:

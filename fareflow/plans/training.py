@@ -3,9 +3,9 @@
 The checkpoint is the contract between the feature job and training: it is
 validated on read, classes are weighted by their balance over all checkpoint
 rows, rows with an invalid feature are skipped at assembly, and the
-assembled rows are split 70 / 15 / 15 with a fixed seed. Splits are
-checkpointed to the shared folder before fitting so that the many passes a
-tree fit makes read files, not the lineage.
+assembled rows are split 70 / 15 / 15 by their place in the checkpoint's files.
+What the models need of them is written to the shared folder once before fitting, so
+that the many passes a tree fit makes read files, not the lineage.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from fareflow.session import new_work_path
 
 SPLIT_NAMES = ("train", "validation", "test")
 BOOST_SAMPLE_FRACTION = 0.1
+SAMPLE_SEED = 7
 # Boosting settings searched on the manual feature set.
 SEARCH_GRID = {
     "learning_rate": [0.01, 0.05, 0.1],
@@ -31,7 +32,6 @@ SEARCH_GRID = {
     "feature_fraction": [0.6, 0.7, 0.8],
     "row_fraction": [0.7, 0.8, 0.9],
 }
-SEARCH_ROUNDS = 20
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +74,21 @@ def one_hot_zone_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_splits(spark: SparkSession, data_dir: str, features: list[str],
-                    sample_fraction: float | None = None, materialize: bool = True):
+                    sample_fraction: float = 1.0) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validated, weighted, assembled and split checkpoint rows.
 
-    Weights use all checkpoint rows; ``sample_fraction`` draws a seeded
-    random share of the checkpoint first.
+    Weights use all checkpoint rows; ``sample_fraction`` draws a random share of the
+    checkpoint first, the same one on every run.
     """
     raw = tables.features_table(spark, data_dir)
     ds.require_valid_checkpoint(raw)
-    weighted = ds.with_class_weight(raw, ds.balanced_weights(raw))
-    if sample_fraction is not None and sample_fraction < 1.0:
-        weighted = weighted.sample(withReplacement=False, fraction=sample_fraction, seed=42)
-    assembled = ds.assemble(ml.with_label(weighted), features)
-    splits = ds.split_three(assembled)
-    if materialize:
-        splits = tuple(ds.materialize(s) for s in splits)
-    return splits
+    drawn = ds.with_split(raw)
+    if sample_fraction < 1.0:
+        drawn = drawn.where(ds.row_draw(SAMPLE_SEED) < sample_fraction)
+    weighted = ml.with_label(ds.with_class_weight(drawn, ds.balanced_weights(raw)))
+    rows = ds.materialize(ds.assemble(weighted, features).select(
+        "split", LABEL, "label", "class_weight", "features"))
+    return tuple(rows.where(F.col("split") == name).drop("split") for name in SPLIT_NAMES)
 
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +186,11 @@ def train_boosted_trees(spark: SparkSession, data_dir: str,
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str,
-                          rounds: int = SEARCH_ROUNDS, parallelism: int = 8) -> DataFrame:
-    """Validation AUC of boosted trees over the 81-point grid; the best point flagged."""
+                          parallelism: int = 8) -> DataFrame:
+    """Validation AUC of boosted trees over the 81-point grid; the best point flagged.
+
+    Every point has the rounds and the early stopping of ``train_boosted_trees``.
+    """
     train, validation, _ = prepared_splits(spark, data_dir, MANUAL_16)
     settings = [{"learning_rate": lr, "min_rows_per_leaf": mr, "feature_fraction": ff,
                  "row_fraction": rf}
@@ -198,7 +200,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str,
                 for rf in SEARCH_GRID["row_fraction"]]
 
     def fit(learning_rate, min_rows_per_leaf, feature_fraction, row_fraction):
-        model = ml.fit_boosted(train, None, maxIter=rounds, stepSize=learning_rate,
+        model = ml.fit_boosted(train, validation, stepSize=learning_rate,
                                minInstancesPerNode=min_rows_per_leaf,
                                featureSubsetStrategy=str(feature_fraction),
                                subsamplingRate=row_fraction)

@@ -13,6 +13,7 @@ which keeps parquet column pruning and filter pushdown.
 from __future__ import annotations
 
 from collections import OrderedDict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 from fareflow.schema import TRIP_SCHEMA
 from fareflow.session import ensure_utc
 
+FOOTERS_AT_ONCE = 32
+
 
 def discover_parquet_files(spark: SparkSession, paths: list[str]) -> list[str]:
     """All parquet files under ``paths`` (files, folders or glob patterns).
@@ -56,12 +59,13 @@ def group_files_by_schema(spark: SparkSession,
                           files: list[str]) -> "OrderedDict[str, tuple[T.StructType, list[str]]]":
     """Group files whose footers declare the same schema.
 
-    Each file's schema comes from its footer only. Returns
-    ``{schema_json: (schema, [files])}`` in first-seen order.
+    Each file's schema comes from its footer only, and many footers are read at
+    once. Returns ``{schema_json: (schema, [files])}`` in first-seen order.
     """
     groups: OrderedDict[str, tuple[T.StructType, list[str]]] = OrderedDict()
-    for f in files:
-        schema = spark.read.parquet(f).schema
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    for f, schema in zip(files, schemas):
         key = schema.json()
         if key not in groups:
             groups[key] = (schema, [])
@@ -176,10 +180,12 @@ def schema_drift(spark: SparkSession, sources: dict[str, str],
     """Per source and column, the source type, target type and load action.
 
     ``sources`` maps a source name to its path. The report is built from file
-    footers only (schemas, never rows), so its size is bounded by the number of
-    columns.
+    footers only (schemas, never rows). Where files of one source differ in a
+    column, each way of loading it has a row.
     """
-    rows = []
+    rows: dict[tuple, None] = {}
     for name, path in sources.items():
-        rows.extend(drift_rows(name, spark.read.parquet(path).schema, target))
-    return spark.createDataFrame(rows, DRIFT_SCHEMA)
+        files = discover_parquet_files(spark, [path])
+        for schema, _ in group_files_by_schema(spark, files).values():
+            rows |= dict.fromkeys(drift_rows(name, schema, target))
+    return spark.createDataFrame(list(rows), DRIFT_SCHEMA)
