@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fareflow.llm.text import shingle_hashes, slices, span_hashes, word_spans
 
@@ -152,18 +153,20 @@ def find_leaks(documents: DataFrame, items: DataFrame, text: str = "text", key:
     each have their own pairs. Without documents or items the result is empty.
     """
     spark = documents.sparkSession
+    numbered = StructType([StructField("item", IntegerType()), items.schema[item_key]])
     result = None
     for block in _blocks(items, item_text, item_key, block_items):
         index = spark.sparkContext.broadcast(
             index_items([t for _, t in block], size, min_containment))
-        keys = F.lit([k for k, _ in block]).cast(f"array<{items.schema[item_key].dataType.simpleString()}>")
+        keys = spark.createDataFrame([(i, k) for i, (k, _) in enumerate(block)], numbered)
         found = documents.select(F.col(key), F.explode(
             leaked_items(F.col(text), index, size, min_containment)).alias("leak")).select(
-            key, F.get(keys, F.col("leak.item")).alias(item_key), "leak.containment")
+            key, "leak.*").join(F.broadcast(keys), "item").select(key, item_key, "containment")
         result = found if result is None else result.union(found)
     if result is None:
-        result = documents.join(items.select(item_key).limit(0), F.lit(False)).select(
-            key, item_key, F.lit(0.0).alias("containment"))
+        result = documents.where(F.lit(False)).select(
+            key, F.lit(None).cast(items.schema[item_key].dataType).alias(item_key),
+            F.lit(0.0).alias("containment"))
     return result
 
 
