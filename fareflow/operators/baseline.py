@@ -8,8 +8,8 @@ Fitting and applying are separate so the baseline can be fitted on training
 rows only. The fit is an aggregation with map-side partial aggregation
 (``percentile_approx`` keeps a bounded quantile summary per group), so a hot
 zone never sends its rows to one task. The baseline has at most
-licences x zones x 168 rows; the apply step is a left join that AQE turns
-into a broadcast join once it has measured the aggregate.
+licences x zones x 168 rows; it is written once, counted and then broadcast, so
+the trips are never shuffled for the join.
 """
 
 from __future__ import annotations
@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 
 from fareflow.config import SURGE, SurgeParams
 from fareflow.functions import as_int_flag, ratio
+from fareflow.session import new_work_path
+from fareflow.sources.lookups import small_side
+
+# Above the largest baseline (4 licences x 265 zones x 168 hours of the week).
+MAX_BROADCAST_GROUPS = 500_000
 
 
 def fit_fare_baseline(trips: DataFrame, params: SurgeParams = SURGE) -> DataFrame:
@@ -42,10 +47,14 @@ def apply_fare_baseline(trips: DataFrame, baseline: DataFrame,
     """Attach the group median, the surge multiplier and the 0/1 surge label.
 
     Keys are matched by equality, so trips with a null key (a missing pick-up
-    zone) get no median and a null label.
+    zone) get no median and a null label. The medians are written to the shared
+    folder first; a baseline of more than ``MAX_BROADCAST_GROUPS`` groups isn't
+    broadcast.
     """
     keys = list(params.group_keys)
-    medians = baseline.select(*keys, "median_fare_per_mile")
+    path = new_work_path(trips.sparkSession, "fare-medians")
+    baseline.select(*keys, "median_fare_per_mile").write.parquet(path)
+    medians = small_side(trips.sparkSession.read.parquet(path), MAX_BROADCAST_GROUPS)
     labelled = trips.join(medians, on=keys, how="left")
     return labelled.withColumns({
         "surge_multiplier": ratio("fare_per_mile", "median_fare_per_mile"),

@@ -51,16 +51,20 @@ def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.best_f1_threshold(tables.scored(spark, data_dir), GROUP)
 
 
-def held_out_test_evaluation(spark: SparkSession, data_dir: str,
-                             confirm: bool = True) -> DataFrame:
+def held_out_test_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final test-split quality per model; only the test rows are read.
 
-    The test split is meant to be looked at once, after tuning is over, so the
-    job refuses to run unless ``confirm`` is set.
+    The test split is meant to be looked at once, after tuning is over. Calling this
+    report by name is that request.
     """
-    if not confirm:
+    return final_quality(tables.scored(spark, data_dir), tuning_is_over=True)
+
+
+def final_quality(scored: DataFrame, tuning_is_over: bool = False) -> DataFrame:
+    """Test-split quality per model; refused unless ``tuning_is_over`` is set."""
+    if not tuning_is_over:
         raise ValueError("held-out test evaluation runs only when explicitly requested")
-    test = tables.scored(spark, data_dir).filter(F.col("split") == "test")
+    test = scored.filter(F.col("split") == "test")
     a = ev.auc(test, ["model"]).select("model", "auc")
     m = ev.classification_metrics(test, ["model"])
     return m.join(a, on="model", how="left").select(

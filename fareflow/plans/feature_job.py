@@ -61,9 +61,13 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     features.write.mode("errorifexists").parquet(path)
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole feature job and return the written checkpoint, read back."""
-    path = new_work_path(spark, "feature_table")
+def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Run the whole feature job and return the written checkpoint, read back.
+
+    ``path`` is where to write it, by default a new path in the shared folder. The
+    training jobs read a checkpoint named ``surge_features.parquet`` in their folder.
+    """
+    path = path or new_work_path(spark, "feature_table")
     write_feature_table(build_features(tables.trips(spark, data_dir),
                                        tables.zones(spark, data_dir)), path)
     return spark.read.parquet(path)

@@ -10,6 +10,7 @@ that the many passes a tree fit makes read files, not the lineage.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -110,34 +111,59 @@ def _scored_splits(model, named: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _train_job(spark: SparkSession, data_dir: str, fit, name: str) -> DataFrame:
+def _train_job(spark: SparkSession, data_dir: str, fit, model_path: str) -> DataFrame:
     train, validation, _ = prepared_splits(spark, data_dir, MANUAL_16)
     model = fit(train)
-    model.write().save(new_work_path(spark, name))
+    model.write().save(model_path)
+    ml.importances(spark, model, MANUAL_16).write.parquet(f"{model_path}-importances")
     return ml.quality(_scored_splits(model, {"train": train, "validation": validation}),
                       ["split"])
 
 
-def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted depth-15 tree on the manual features; train and validation quality."""
-    return _train_job(spark, data_dir, ml.fit_tree, "decision_tree")
+def train_decision_tree(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
+    """Weighted depth-15 tree on the manual features; train and validation quality.
 
+    The model is saved at ``model_path`` (by default a new path in the shared folder)
+    and the importance of each feature beside it, in ``{model_path}-importances``.
+    """
+    return _train_job(spark, data_dir, ml.fit_tree,
+                      model_path or new_work_path(spark, "decision_tree"))
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted ten-tree forest on the manual features; train and validation quality."""
-    return _train_job(spark, data_dir, ml.fit_forest, "random_forest")
 
+def train_random_forest(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
+    """Weighted ten-tree forest on the manual features; train and validation quality.
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance and rank of the manual features in the weighted tree."""
-    train, _, _ = prepared_splits(spark, data_dir, MANUAL_16)
-    return ml.importances(spark, ml.fit_tree(train), MANUAL_16)
+    The model and the importances are saved as ``train_decision_tree`` does.
+    """
+    return _train_job(spark, data_dir, ml.fit_forest,
+                      model_path or new_work_path(spark, "random_forest"))
 
 
-def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every assembled checkpoint row with the tree's chance of surge and 0/1 prediction."""
+def _tree(spark: SparkSession, data_dir: str, model_path: str | None):
+    """The saved tree, or a newly fitted one where no path is given."""
+    if model_path:
+        return DecisionTreeClassificationModel.load(model_path)
     train, _, _ = prepared_splits(spark, data_dir, MANUAL_16)
-    model = ml.fit_tree(train)
+    return ml.fit_tree(train)
+
+
+def feature_importances(spark: SparkSession, data_dir: str,
+                        model_path: str | None = None) -> DataFrame:
+    """Importance and rank of the manual features in the weighted tree.
+
+    ``model_path`` names a tree that ``train_decision_tree`` saved; without it one is fitted.
+    """
+    return ml.importances(spark, _tree(spark, data_dir, model_path), MANUAL_16)
+
+
+def score_trips(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every assembled checkpoint row with the tree's chance of surge and 0/1 prediction.
+
+    ``model_path`` names a tree that ``train_decision_tree`` saved; without it one is fitted.
+    """
+    model = _tree(spark, data_dir, model_path)
     rows = ds.assemble(tables.features_table(spark, data_dir), MANUAL_16)
     scored = ml.score(model, rows)
     return scored.select(LABEL, F.col("score").alias("probability"),

@@ -28,8 +28,8 @@ def trip_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet
                 layout: T.StructType = CURRENT_LAYOUT, files_per_batch: int | None = None) -> DataFrame:
     """New trip files under ``folder`` (a path or a glob) matching ``file_pattern``, in the target schema.
 
-    Every file is read with the declared ``layout`` (a file that does not fit
-    it fails the batch instead of silently changing types).
+    Every file is read with the declared ``layout``: a column of another type fails
+    the batch, and a column that a file lacks is null.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(layout).option("pathGlobFilter", file_pattern)

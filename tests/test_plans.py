@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from fareflow.plans import cleaning, demand, evaluation, explore, loading, surge
+from fareflow.plans import cleaning, demand, evaluation, explore, loading, surge, tables
 from tests.plans import plan_text
 
 REPORT_MODULES = [loading, cleaning, explore, surge, demand, evaluation]
@@ -39,3 +39,19 @@ def test_zone_lookup_is_broadcast(spark, small_dir, job):
 def test_adaptive_execution_is_on(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_trips_are_not_shuffled_for_the_fare_medians(spark, small_dir):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        labelled = tables.labelled(spark, small_dir)
+        labelled.write.format("noop").mode("overwrite").save()
+        plan = plan_text(labelled)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan

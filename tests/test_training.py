@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import dataset as ds
 from fareflow.operators.encode import fit_index, index_report
-from fareflow.plans import reduce, tables, training
+from fareflow.plans import evaluation, feature_job, reduce, tables, training
 from fareflow.schema import MANUAL_16
 
 
@@ -112,3 +112,24 @@ def test_standardize_matches_profile(spark, small_dir):
     rows = {r.feature: r for r in reduce.standardize_features(spark, small_dir).collect()}
     assert len(rows) == 23
     assert len({r.n for r in rows.values()}) == 1
+
+
+def test_jobs_hand_over_features_and_model(spark, small_dir, tmp_path, monkeypatch):
+    features = feature_job.build_feature_table(spark, small_dir, f"{tmp_path}/surge_features.parquet")
+    model = f"{tmp_path}/tree"
+    quality = training.train_decision_tree(spark, str(tmp_path), model).collect()
+    assert {r.split for r in quality} == {"train", "validation"}
+
+    def fit_again(*args, **kwargs):
+        raise AssertionError("the saved model is not used")
+
+    monkeypatch.setattr(training.ml, "fit_tree", fit_again)
+    scored = training.score_trips(spark, str(tmp_path), model)
+    assert scored.count() == ds.valid_rows(features, MANUAL_16).count()
+    ranked = training.feature_importances(spark, str(tmp_path), model).collect()
+    assert sorted(ranked) == sorted(spark.read.parquet(f"{model}-importances").collect())
+
+
+def test_held_out_rows_need_a_request(spark, small_dir):
+    with pytest.raises(ValueError, match="explicitly requested"):
+        evaluation.final_quality(tables.scored(spark, small_dir))
