@@ -4,9 +4,9 @@ Pages of one host come from few templates. A wrapper describes them all as a
 union-free regular expression over containers of text: a sequence in which a
 container may be optional or repeated and whose text is either fixed or a slot.
 It is inferred by aligning one page after another with the wrapper so far. What
-only one side has becomes optional, what stands several times in a row becomes
-repeated, and text that differs becomes a slot. The wrapper then tells which
-containers hold the host's articles.
+only one side has becomes optional, what stands several times becomes repeated,
+and text that differs becomes a slot. Each paragraph is compared on its own. The
+wrapper then tells which containers hold the host's articles.
 """
 
 from __future__ import annotations
@@ -121,42 +121,62 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def page_wrapper(blocks: list[Block]) -> list[Part]:
-    """The wrapper of a single page: all its text is fixed."""
-    return _folded([Part(b.container, False, False, xxhash.xxh32_intdigest(b.text) or 1,
-                         len(b.text), b.linked) for b in blocks])
+def _hash(block: Block) -> int:
+    return xxhash.xxh64_intdigest(f"{block.container}\0{block.text}") >> 1 or 1
 
 
-def _merged(one: Part, other: Part, repeated: bool = False) -> Part:
-    return Part(one.container, one.optional and other.optional if repeated else one.optional or other.optional,
-                repeated or one.repeated or other.repeated,
-                one.fixed if one.fixed == other.fixed else 0,
-                one.chars + other.chars, one.linked + other.linked)
+def page_wrapper(blocks: list[Block]) -> list[Part]:
+    """The wrapper of a single page: each of its texts is a fixed part of its own."""
+    parts: dict[int, Part] = {}
+    for b in blocks:
+        key = _hash(b)
+        seen = parts.get(key)
+        parts[key] = Part(b.container, False, seen is not None, key, len(b.text) + (seen.chars if seen else 0),
+                          b.linked + (seen.linked if seen else 0))
+    return list(parts.values())
 
 
-def _folded(parts: list[Part]) -> list[Part]:
-    """Turn equal neighbours into repeated groups."""
-    folded: list[Part] = []
-    for part in parts:
-        if folded and folded[-1].container == part.container:
-            folded[-1] = _merged(folded[-1], part, repeated=True)
-        else:
-            folded.append(part)
-    return folded
+def _merged(one: list[Part], other: list[Part], fixed: int = 0) -> Part:
+    """One part for all these parts of a container, which come from two wrappers."""
+    both = one + other
+    return Part(both[0].container, all(p.optional for p in one) or all(p.optional for p in other),
+                max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed,
+                sum(p.chars for p in both), sum(p.linked for p in both))
 
 
 def align(one: list[Part], other: list[Part]) -> list[Part]:
-    """The wrapper that matches all pages that either of two wrappers matches."""
-    keys = [p.container for p in one], [p.container for p in other]
-    if keys[0] == keys[1]:
-        return [_merged(a, b) for a, b in zip(one, other)]
+    """The wrapper that matches all pages that either of two wrappers matches.
+
+    Fixed texts that both have are matched in order. What stands between two matches is
+    matched by container: it becomes a slot if both wrappers know the container.
+    """
+    common = {p.fixed for p in one if p.fixed} & {p.fixed for p in other}
+    places = [[i for i, p in enumerate(parts) if p.fixed in common] for parts in (one, other)]
+    matches = SequenceMatcher(None, [one[i].fixed for i in places[0]], [other[i].fixed for i in places[1]],
+                              autojunk=False).get_matching_blocks() if common else []
+    known = {p.container for p in one}, {p.container for p in other}
+    result: list[Part] = []
+    a = b = 0
+    for i, j, size in matches:
+        for x, y in zip(places[0][i:i + size], places[1][j:j + size]):
+            result += _between(one[a:x], other[b:y], known)
+            result.append(_merged([one[x]], [other[y]], one[x].fixed))
+            a, b = x + 1, y + 1
+    return result + _between(one[a:], other[b:], known)
+
+
+def _between(one: list[Part], other: list[Part], known: tuple[set[str], set[str]]) -> list[Part]:
+    groups: dict[str, tuple[list[Part], list[Part]]] = {}
+    for side, parts in enumerate((one, other)):
+        for p in parts:
+            groups.setdefault(p.container, ([], []))[side].append(p)
     result = []
-    for kind, a, b, c, d in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
-        if kind == "equal":
-            result += [_merged(x, y) for x, y in zip(one[a:b], other[c:d])]
+    for container, (x, y) in groups.items():
+        if container in known[1 if x else 0]:
+            result.append(_merged(x, y))
         else:
-            result += [p._replace(optional=True) for p in one[a:b] + other[c:d]]
-    return _folded(result)
+            result += [p._replace(optional=True) for p in x or y]
+    return result
 
 
 def article_containers(wrapper: list[Part]) -> list[str]:

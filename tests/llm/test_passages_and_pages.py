@@ -137,6 +137,18 @@ def test_wrapper_marks_optional_repeated_and_slots():
                    "main": (False, True, False)}
 
 
+def page_texts(spark, *pages, host="a.example"):
+    rows = [(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
+    return [r.main_text for r in html.with_main_text(frame).orderBy("page_id").collect()]
+
+
+def test_long_legal_text_on_every_page_is_no_article(spark):
+    legal = "".join(f"<p>{words(seed, 80)}</p>" for seed in (20, 21, 22))
+    assert page_texts(spark, *[f"<div class=story><p>News {n}<p>More {n}</div><div class=terms>{legal}</div>"
+                               for n in range(5)]) == [f"News {n}\n\nMore {n}" for n in range(5)]
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts(spark, block):
     eod, files = 9, [[1, 2, 9, 3], [], [4, 5, 6, 7, 8, 1, 2], [9, 9, 1], [9], [2, 3]]
