@@ -6,7 +6,7 @@ container may be optional or repeated and whose text is either fixed or a slot.
 It is inferred by aligning one page after another with the wrapper so far. What
 only one side has becomes optional, what stands several times becomes repeated,
 and text that differs becomes a slot. Each paragraph is compared on its own. The
-wrapper then tells which containers hold the host's articles.
+wrapper then tells which container holds the host's articles.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pandas as pd
@@ -50,7 +52,6 @@ class Block(NamedTuple):
 
     container: str
     text: str
-    linked: int
 
 
 class Part(NamedTuple):
@@ -60,8 +61,6 @@ class Part(NamedTuple):
     optional: bool
     repeated: bool
     fixed: int
-    chars: int
-    linked: int
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -76,28 +75,22 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack: list[tuple[str, str]] = []
     pieces: list[str] = []
-    linked = at = 0
-    in_link = False
+    at = 0
 
     def close() -> None:
-        nonlocal linked
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
             blocks.append(Block("/".join(label for tag, label in stack if tag not in LEAVES
-                                         or label[0] == "!"), text, linked))
+                                         or label[0] == "!"), text))
         pieces.clear()
-        linked = 0
 
     for token in _TOKEN.finditer(page):
-        piece = page[at:token.start()]
+        pieces.append(page[at:token.start()])
         at = token.end()
-        pieces.append(piece)
-        linked += len(piece) if in_link else 0
         tag = (token[3] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
-            in_link = not token[2] if tag == "a" else in_link
             if tag == "br":
                 pieces.append(" ")
             continue
@@ -130,9 +123,7 @@ def page_wrapper(blocks: list[Block]) -> list[Part]:
     parts: dict[int, Part] = {}
     for b in blocks:
         key = _hash(b)
-        seen = parts.get(key)
-        parts[key] = Part(b.container, False, seen is not None, key, len(b.text) + (seen.chars if seen else 0),
-                          b.linked + (seen.linked if seen else 0))
+        parts[key] = Part(b.container, False, key in parts, key)
     return list(parts.values())
 
 
@@ -140,8 +131,7 @@ def _merged(one: list[Part], other: list[Part], fixed: int = 0) -> Part:
     """One part for all these parts of a container, which come from two wrappers."""
     both = one + other
     return Part(both[0].container, all(p.optional for p in one) or all(p.optional for p in other),
-                max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed,
-                sum(p.chars for p in both), sum(p.linked for p in both))
+                max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed)
 
 
 def align(one: list[Part], other: list[Part]) -> list[Part]:
@@ -179,24 +169,33 @@ def _between(one: list[Part], other: list[Part], known: tuple[set[str], set[str]
     return result
 
 
-def article_containers(wrapper: list[Part]) -> list[str]:
-    """The containers of a wrapper that hold the article.
+@lru_cache(1 << 16)
+def _in_article(container: str) -> bool:
+    return any(step.split(".")[0] in ARTICLE_TAGS for step in container.split("/"))
 
-    These are all within an ``article`` or ``main`` element if there are any. Else it is
-    the container with the most text outside links, slots before fixed text, together
-    with those inside it. Menus, adverts and the like never count.
+
+def article_root(wrapper: list[Part]) -> str:
+    """The deepest container around all text of a host's pages that may be an article.
+
+    This is text that differs between pages or that only some pages have, outside
+    ``article`` and ``main`` elements. Menus, adverts and the like don't count. Where no
+    text differs, all of it counts.
+    """
+    clean = [p for p in wrapper if "!" not in p.container and not _in_article(p.container)]
+    varied = [p for p in clean if p.optional or not p.fixed]
+    return "/".join(commonprefix([p.container.split("/") for p in varied or clean]))
+
+
+def article_blocks(blocks: list[Block], root: str) -> list[Block]:
+    """The blocks of a page's article.
+
+    These are all within an ``article`` or ``main`` element if there are any, else all
+    within ``root``, and on a page without that container all. Menus, adverts and the
+    like never count.
     """
-    clean = [p for p in wrapper if "!" not in p.container]
-    marked = {p.container for p in clean if any(
-        step.split(".")[0] in ARTICLE_TAGS for step in p.container.split("/"))}
-    if marked or not clean:
-        return sorted(marked)
-    weights: dict[str, list[int]] = {}
-    for p in clean:
-        weight = weights.setdefault(p.container, [0, 0])
-        weight[p.fixed != 0] += p.chars - 2 * p.linked
-    best = max(sorted(weights), key=lambda c: weights[c])
-    return sorted(c for c in weights if c == best or c.startswith(f"{best}/"))
+    clean = [b for b in blocks if "!" not in b.container]
+    return ([b for b in clean if _in_article(b.container)]
+            or [b for b in clean if not root or f"{b.container}/".startswith(f"{root}/")] or clean)
 
 
 def _fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,11 +223,11 @@ def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _as_frame(wrappers: dict[str, list[Part]]) -> pd.DataFrame:
     return pd.DataFrame({"host": list(wrappers), "parts": [
         [p._asdict() for p in parts] for parts in wrappers.values()],
-        "articles": [article_containers(parts) for parts in wrappers.values()]})
+        "root": [article_root(parts) for parts in wrappers.values()]})
 
 
 _LAYOUT = """host string, parts array<struct<container: string, optional: boolean, repeated: boolean,
-             fixed: long, chars: long, linked: long>>, articles array<string>"""
+             fixed: long>>, root string"""
 
 
 def host_of(url: Column) -> Column:
@@ -237,7 +236,7 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per host: ``host``, its wrapper as ``parts``, and ``articles``.
+    """One row per host: ``host``, its wrapper as ``parts``, and its ``root`` for articles.
 
     Each task first folds its own pages into one wrapper per host. These are merged in
     two steps, so a host with very many pages never meets in one task.
@@ -250,25 +249,20 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return some.repartition("host").mapInPandas(_fold_wrappers, _LAYOUT)
 
 
-def main_text(html: Column, articles: Column) -> Column:
-    """The text of a page in the given containers, blocks separated by an empty line.
+def main_text(html: Column, root: Column) -> Column:
+    """The text of a page's article, blocks separated by an empty line.
 
-    Where a page has none of the containers, its own wrapper chooses.
+    ``root`` is the container that holds the articles of the page's host.
     """
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, containers in batches:
-            found = []
-            for page, wanted in zip(pages, containers):
-                blocks = page_blocks(page.as_py() or "")
-                chosen = set(wanted.as_py() or ())
-                if not any(b.container in chosen for b in blocks):
-                    chosen = set(article_containers(page_wrapper(blocks)))
-                found.append("\n\n".join(b.text for b in blocks if b.container in chosen))
-            yield pa.array(found, pa.string())
+        for pages, roots in batches:
+            yield pa.array(["\n\n".join(b.text for b in article_blocks(
+                page_blocks(page.as_py() or ""), root.as_py() or "")) for page, root in zip(pages, roots)],
+                pa.string())
 
-    return texts(html, articles)
+    return texts(html, root)
 
 
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html",
@@ -279,6 +273,6 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     for those without an article. Pages without a URL share one wrapper.
     """
     wrappers = stored(infer_wrappers(pages, url, html).select(
-        F.col("host").alias("_host"), F.col("articles").alias("_articles")), "wrappers")
+        F.col("host").alias("_host"), F.col("root").alias("_root")), "wrappers")
     return pages.withColumn("_host", host_of(F.col(url))).join(wrappers, "_host", "left").withColumn(
-        column, main_text(F.col(html), F.col("_articles"))).drop("_host", "_articles")
+        column, main_text(F.col(html), F.col("_root"))).drop("_host", "_root")

@@ -149,6 +149,13 @@ def test_long_legal_text_on_every_page_is_no_article(spark):
                                for n in range(5)]) == [f"News {n}\n\nMore {n}" for n in range(5)]
 
 
+def test_article_in_several_containers(spark):
+    page = """<div class=top>Our site</div><div class=content><h1>Town {n}</h1><p>Lead {n}<div class=body>
+        <section id=history><p>Old {n} {more}</section><section id=geography><p>Flat {n}</section></div></div>"""
+    assert page_texts(spark, *[page.format(n=n, more="and older " * 9) for n in range(5)]) == [
+        f"Town {n}\n\nLead {n}\n\nOld {n} {'and older ' * 8}and older\n\nFlat {n}" for n in range(5)]
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts(spark, block):
     eod, files = 9, [[1, 2, 9, 3], [], [4, 5, 6, 7, 8, 1, 2], [9, 9, 1], [9], [2, 3]]
