@@ -6,13 +6,14 @@ container may be optional or repeated and whose text is either fixed or a slot.
 It is inferred by aligning one page after another with the wrapper so far. What
 only one side has becomes optional, what stands several times becomes repeated,
 and text that differs becomes a slot. Each paragraph is compared on its own. The
-wrapper then tells which container holds the host's articles.
+wrapper then tells which container holds the host's articles, and which text in
+them belongs to the site.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
@@ -37,6 +38,7 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 VOID = frozenset("area base col embed hr link meta param source track".split())
 # Blocks that end where the next one of the same family begins.
 LEAVES = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
+LEADS = frozenset("h1 h2 h3 h4 h5 h6 dt th td".split())
 # Elements, and words in class, id or role, that mark what isn't part of an article.
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments
@@ -48,19 +50,33 @@ WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
 
 
 class Block(NamedTuple):
-    """A piece of text between block boundaries, and the container it stands in."""
+    """A piece of text between block boundaries, and the container it stands in.
+
+    ``leads`` tells that it is a heading, term or table cell, which goes with what follows.
+    """
 
     container: str
     text: str
+    leads: bool
 
 
 class Part(NamedTuple):
-    """A container in a wrapper. ``fixed`` is the text's hash, or 0 for a slot."""
+    """A container in a wrapper.
+
+    ``fixed`` is the text's hash, or 0 for a slot. ``page`` is the hash of the page it
+    was seen on, or 0 if it was seen on pages that differ.
+    """
 
     container: str
     optional: bool
     repeated: bool
     fixed: int
+    page: int
+
+    @property
+    def template(self) -> bool:
+        """Whether this is text of the site rather than of a page."""
+        return self.fixed != 0 and not self.optional and self.page == 0
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -81,7 +97,8 @@ def page_blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
             blocks.append(Block("/".join(label for tag, label in stack if tag not in LEAVES
-                                         or label[0] == "!"), text))
+                                         or label[0] == "!"), text,
+                                any(tag in LEADS for tag, _ in stack[-1:])))
         pieces.clear()
 
     for token in _TOKEN.finditer(page):
@@ -114,16 +131,26 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+@lru_cache(1 << 16)
+def _in_article(container: str) -> bool:
+    return any(step.split(".")[0] in ARTICLE_TAGS for step in container.split("/"))
+
+
 def _hash(block: Block) -> int:
     return xxhash.xxh64_intdigest(f"{block.container}\0{block.text}") >> 1 or 1
 
 
 def page_wrapper(blocks: list[Block]) -> list[Part]:
-    """The wrapper of a single page: each of its texts is a fixed part of its own."""
+    """The wrapper of a single page: each of its texts is a fixed part of its own.
+
+    Menus, adverts and the like have no part in it.
+    """
     parts: dict[int, Part] = {}
-    for b in blocks:
+    clean = [b for b in blocks if "!" not in b.container]
+    page = xxhash.xxh64_intdigest("\0".join(b.text for b in clean)) >> 1 or 1
+    for b in clean:
         key = _hash(b)
-        parts[key] = Part(b.container, False, key in parts, key)
+        parts[key] = Part(b.container, False, key in parts, key, page)
     return list(parts.values())
 
 
@@ -131,12 +158,26 @@ def _merged(one: list[Part], other: list[Part], fixed: int = 0) -> Part:
     """One part for all these parts of a container, which come from two wrappers."""
     both = one + other
     return Part(both[0].container, all(p.optional for p in one) or all(p.optional for p in other),
-                max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed)
+                max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed,
+                both[0].page if len({p.page for p in both}) == 1 else 0)
 
 
 def align(one: list[Part], other: list[Part]) -> list[Part]:
     """The wrapper that matches all pages that either of two wrappers matches.
 
+    Text inside ``article`` and ``main`` elements is aligned apart from the rest, so
+    pages without such an element, like a site's lists, say nothing about articles.
+    """
+    result = []
+    for inside in (False, True):
+        x, y = ([p for p in parts if _in_article(p.container) == inside] for parts in (one, other))
+        result += _aligned(x, y) if x and y else x or y
+    return result
+
+
+def _aligned(one: list[Part], other: list[Part]) -> list[Part]:
+    """One wrapper for two.
+
     Fixed texts that both have are matched in order. What stands between two matches is
     matched by container: it becomes a slot if both wrappers know the container.
     """
@@ -169,33 +210,37 @@ def _between(one: list[Part], other: list[Part], known: tuple[set[str], set[str]
     return result
 
 
-@lru_cache(1 << 16)
-def _in_article(container: str) -> bool:
-    return any(step.split(".")[0] in ARTICLE_TAGS for step in container.split("/"))
-
-
 def article_root(wrapper: list[Part]) -> str:
     """The deepest container around all text of a host's pages that may be an article.
 
     This is text that differs between pages or that only some pages have, outside
-    ``article`` and ``main`` elements. Menus, adverts and the like don't count. Where no
-    text differs, all of it counts.
+    ``article`` and ``main`` elements. Where no text differs, all of it counts.
     """
-    clean = [p for p in wrapper if "!" not in p.container and not _in_article(p.container)]
-    varied = [p for p in clean if p.optional or not p.fixed]
-    return "/".join(commonprefix([p.container.split("/") for p in varied or clean]))
+    outside = [p for p in wrapper if not _in_article(p.container)]
+    varied = [p for p in outside if not p.template]
+    return "/".join(commonprefix([p.container.split("/") for p in varied or outside]))
 
 
-def article_blocks(blocks: list[Block], root: str) -> list[Block]:
+def article_blocks(blocks: list[Block], root: str, template: Collection[int] = ()) -> list[Block]:
     """The blocks of a page's article.
 
     These are all within an ``article`` or ``main`` element if there are any, else all
     within ``root``, and on a page without that container all. Menus, adverts and the
-    like never count.
+    like never count, nor do texts whose hashes are in ``template``, except headings and
+    labels of what is kept.
     """
     clean = [b for b in blocks if "!" not in b.container]
-    return ([b for b in clean if _in_article(b.container)]
-            or [b for b in clean if not root or f"{b.container}/".startswith(f"{root}/")] or clean)
+    chosen = ([b for b in clean if _in_article(b.container)]
+              or [b for b in clean if not root or f"{b.container}/".startswith(f"{root}/")] or clean)
+    if not template:
+        return chosen
+    kept: list[Block] = []
+    follows = False
+    for b in reversed(chosen):
+        follows = _hash(b) not in template or (b.leads and follows)
+        if follows:
+            kept.append(b)
+    return kept[::-1]
 
 
 def _fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,11 +268,13 @@ def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _as_frame(wrappers: dict[str, list[Part]]) -> pd.DataFrame:
     return pd.DataFrame({"host": list(wrappers), "parts": [
         [p._asdict() for p in parts] for parts in wrappers.values()],
-        "root": [article_root(parts) for parts in wrappers.values()]})
+        "root": [article_root(parts) for parts in wrappers.values()],
+        "template": [[p.fixed for p in parts if p.template] for parts in wrappers.values()]})
 
 
 _LAYOUT = """host string, parts array<struct<container: string, optional: boolean, repeated: boolean,
-             fixed: long>>, root string"""
+             fixed: long, page: long>>, root string,
+             template array<long>"""
 
 
 def host_of(url: Column) -> Column:
@@ -236,7 +283,8 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row per host: ``host``, its wrapper as ``parts``, and its ``root`` for articles.
+    """One row per host: ``host``, its wrapper as ``parts``, the ``root`` of its
+    articles, and hashes of the texts that all its pages share as ``template``.
 
     Each task first folds its own pages into one wrapper per host. These are merged in
     two steps, so a host with very many pages never meets in one task.
@@ -249,20 +297,20 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return some.repartition("host").mapInPandas(_fold_wrappers, _LAYOUT)
 
 
-def main_text(html: Column, root: Column) -> Column:
+def main_text(html: Column, root: Column, template: Column) -> Column:
     """The text of a page's article, blocks separated by an empty line.
 
-    ``root`` is the container that holds the articles of the page's host.
+    ``root`` and ``template`` are those of the page's host in ``infer_wrappers``.
     """
 
     @F.arrow_udf("string")
-    def texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, roots in batches:
+    def texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
             yield pa.array(["\n\n".join(b.text for b in article_blocks(
-                page_blocks(page.as_py() or ""), root.as_py() or "")) for page, root in zip(pages, roots)],
-                pa.string())
+                page_blocks(page.as_py() or ""), root.as_py() or "", frozenset(shared.as_py() or ())))
+                for page, root, shared in zip(*batch)], pa.string())
 
-    return texts(html, root)
+    return texts(html, root, template)
 
 
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html",
@@ -273,6 +321,7 @@ def with_main_text(pages: DataFrame, url: str = "url", html: str = "html",
     for those without an article. Pages without a URL share one wrapper.
     """
     wrappers = stored(infer_wrappers(pages, url, html).select(
-        F.col("host").alias("_host"), F.col("root").alias("_root")), "wrappers")
+        F.col("host").alias("_host"), F.col("root").alias("_root"),
+        F.col("template").alias("_template")), "wrappers")
     return pages.withColumn("_host", host_of(F.col(url))).join(wrappers, "_host", "left").withColumn(
-        column, main_text(F.col(html), F.col("_root"))).drop("_host", "_root")
+        column, main_text(F.col(html), F.col("_root"), F.col("_template"))).drop("_host", "_root", "_template")

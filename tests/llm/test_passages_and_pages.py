@@ -156,6 +156,17 @@ def test_article_in_several_containers(spark):
         f"Town {n}\n\nLead {n}\n\nOld {n} {'and older ' * 8}and older\n\nFlat {n}" for n in range(5)]
 
 
+def test_site_text_inside_articles(spark):
+    page = """<article><h1>Town {n}</h1><div class=note><h2>Note</h2><p>Ask before you copy.</div>
+        <p>Text {n}{more}<h2>History</h2><p>Old {n}<p>Written by us.</article>"""
+    pages = [page.format(n=n, more="<p>And more" * (n % 3)) for n in range(6)] + ["<div>All towns</div>", ""]
+    want = ["\n\n".join([f"Town {n}", f"Text {n}", *["And more"] * (n % 3), "History", f"Old {n}"])
+            for n in range(6)] + ["All towns", ""]
+    assert page_texts(spark, *pages) == want
+    whole = "Town 1\n\nNote\n\nAsk before you copy.\n\nText 1\n\nHistory\n\nOld 1\n\nWritten by us."
+    assert page_texts(spark, *[page.format(n=1, more="")] * 3) == [whole] * 3
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_token_counts(spark, block):
     eod, files = 9, [[1, 2, 9, 3], [], [4, 5, 6, 7, 8, 1, 2], [9, 9, 1], [9], [2, 3]]
