@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from fareflow.llm.spans import occurrences, with_positions
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# A text without any of these is not normalised and no rule is tried on it.
-GATE = r"(?i)licen[sc]e|spdx|public domain|(?:released|distributed|available|published) under"
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that always count, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-_V = r"(?: version| v)? ?"
+_V = r"(?: version| ?v)? ?"
 # (label, keyword, name of the licence in lower-case words)
 LICENSES = (
     ("mit", "mit", r"mit"),
@@ -69,23 +68,28 @@ LICENSES = (
     ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: [1-4] [05])?"),
     ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: [1-4] [05])?"),
 )
-# (form around a name, how sure a match is), by priority
+# (form around a name, how sure a match is, words that every match has), by priority
 FORMS = (
-    (r"spdx license identifier {}(?: only| or later)?", 1.0),
-    (r"(?:is |are )?(?:dual )?licensed under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.95),
-    (r"(?:released|published) under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.9),
-    (r"(?:distributed|available) under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.9),
-    (r"(?:subject to|see) the {}(?: licen[sc]e)?", 0.8),
-    (r"licen[sc]e {}", 0.7),
-    (r"{} licen[sc]e", 0.7),
+    (r"spdx license identifier {}(?: only| or later)?", 1.0, "licen[sc]e"),
+    (r"(?:is |are )?(?:dual )?licensed under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.95,
+     "licen[sc]e"),
+    (r"(?:released|published) under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.9,
+     "(?:released|published) under"),
+    (r"(?:distributed|available) under (?:the )?(?:terms of the )?{}(?: licen[sc]e)?", 0.9,
+     "(?:distributed|available) under"),
+    (r"(?:subject to|see) the {}(?: licen[sc]e)?", 0.8, "(?:subject to|see) the"),
+    (r"licen[sc]e {}", 0.7, "licen[sc]e"),
+    (r"{} licen[sc]e", 0.7, "licen[sc]e"),
 )
+# Only texts with the words of some form are normalised, as no rule matches any other.
+GATE = "(?i)" + "|".join(dict.fromkeys(words.replace(" ", BETWEEN) for *_, words in FORMS))
 PHRASE_SCORE = 0.6
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
     """(priority, label, keyword, pattern, score) of each rule, the surest forms first."""
     found = [(form, label, keyword, rf"(?<![^ ]){text.format(name)}(?![^ ])", score)
-             for form, (text, score) in enumerate(FORMS)
+             for form, (text, score, _) in enumerate(FORMS)
              for label, keyword, name in LICENSES]
     return found + [(len(FORMS), label, phrase, rf"(?<![^ ]){phrase}(?![^ ])", PHRASE_SCORE)
                     for phrase, label in PHRASES.items()]
