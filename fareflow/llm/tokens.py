@@ -10,15 +10,18 @@ prefix scan) carry on what each block leaves open.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.llm.tables import stored
 
 BLOCK_TOKENS = 1 << 22
+MAX_TASKS = 10_000
 
 
 def separators(content: Column, eod: int, dtype: str = "<u2",
@@ -44,19 +47,63 @@ def separators(content: Column, eod: int, dtype: str = "<u2",
     return search(content)
 
 
+def _read(path: str, start: int, size: int) -> bytes:
+    store, name = FileSystem.from_uri(quote(path, safe="/:@"))
+    with store.open_input_file(name) as file:
+        data = file.read_at(size, start)
+    if len(data) != size:
+        raise ValueError(f"{path} ends before byte {start + size}")
+    return data
+
+
+def separators_in_files(files: DataFrame, eod: int, dtype: str = "<u2",
+                        block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The blocks of files given by ``path`` and ``length``: (path, block, n, ends).
+
+    Each block is read on its own, so tasks share a large file.
+    """
+    width = np.dtype(dtype).itemsize
+    size = block_tokens * width
+
+    @F.arrow_udf("struct<n: long, ends: array<long>>")
+    def search(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for path, start, length in zip(*(column.to_pylist() for column in batch)):
+                if length % width:
+                    raise ValueError(f"{path}: {length} bytes don't hold whole tokens of type {dtype}")
+                tokens = np.frombuffer(_read(path, start, min(size, length - start)), dtype)
+                found.append({"n": len(tokens), "ends": np.flatnonzero(tokens == eod)})
+            yield pa.array(found, pa.struct([("n", pa.int64()), ("ends", pa.list_(pa.int64()))]))
+
+    filled = files.where("length > 0").select("path", "length")
+    count = filled.agg(F.sum(F.ceil(F.col("length") / size))).first()[0] or 1
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(size)))
+    # A number of partitions keeps Spark from joining these small rows into one task.
+    blocks = filled.select("path", "length", starts.alias("start")).repartition(min(int(count), MAX_TASKS))
+    return blocks.select("path", F.expr(f"start div {size}").alias("block"),
+                         search("path", "start", "length").alias("b")).select("path", "block", "b.*")
+
+
 def count_tokens(files: DataFrame, eod: int, dtype: str = "<u2",
                  block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per document in a stream of token files.
 
-    ``files`` has the columns ``path`` and ``content``, as Spark's ``binaryFile`` source
-    gives them (up to 2 GB a file); the stream goes through them in order of path.
+    ``files`` has the columns ``path`` and ``length``, as Spark's ``binaryFile`` source
+    gives them, for files of any size in a store that Arrow reads (local or shared folders,
+    HDFS, S3, Google Cloud Storage). Small files may come with their ``content`` instead.
+    The stream goes through them in order of path.
     Returns ``document`` (its number, from 0), ``first_token`` (its place in the stream)
     and ``n_tokens``, without the identifier that ends it. Tokens after the last
     identifier form a last document. Empty documents count; null and empty files add
     nothing, and no files give no rows.
     """
-    blocks = stored(files.select("path", F.explode(separators(
-        F.col("content"), eod, dtype, block_tokens)).alias("b")).select("path", "b.*"), "separators")
+    if "content" in files.columns:
+        found = files.select("path", F.explode(separators(
+            F.col("content"), eod, dtype, block_tokens)).alias("b")).select("path", "b.*")
+    else:
+        found = separators_in_files(files, eod, dtype, block_tokens)
+    blocks = stored(found, "separators")
 
     # Scan the blocks of each file, then the files, which are one row each.
     in_file = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

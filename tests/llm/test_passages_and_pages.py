@@ -175,3 +175,20 @@ def test_token_counts(spark, block):
                               eod, "<u2", block)
     assert sorted(map(tuple, got.collect())) == [(0, 0, 2), (1, 3, 8), (2, 12, 0), (3, 13, 1), (4, 15, 2)]
     assert tokens.count_tokens(spark.createDataFrame([], "path string, content binary"), eod).count() == 0
+
+
+def test_token_files_are_read_in_ranges(spark, tmp_path):
+    folder = tmp_path / "token files 100%"
+    folder.mkdir()
+    draw = np.random.default_rng(3)
+    parts = [draw.integers(0, 40, n).astype("<u2") for n in (5000, 0, 1, 777)]
+    for i, part in enumerate(parts):
+        part.tofile(folder / f"part-{i}")
+    files = spark.read.format("binaryFile").load(str(folder)).select("path", "length")
+    ends = np.flatnonzero(np.concatenate(parts) == 9)
+    total = sum(map(len, parts))
+    firsts = [0, *(ends + 1)]
+    want = [(i, a, b - a) for i, (a, b) in enumerate(zip(firsts, [*ends, total])) if b > a or b < total]
+    assert sorted(map(tuple, tokens.count_tokens(files, 9, "<u2", 100).collect())) == want
+    assert tokens.separators_in_files(files, 9, "<u2", 100).rdd.getNumPartitions() == 59
+    assert tokens.count_tokens(files.limit(0), 9).count() == 0
