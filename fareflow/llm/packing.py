@@ -2,12 +2,14 @@
 
 Texts trained together are padded to the longest one in their batch. Sorting
 documents into length buckets keeps that padding small. The bucket limits come
-from the histogram of all lengths: dynamic programming finds the limits with the
+from the number of documents of each length: dynamic programming finds the limits with the
 least padding overall. Batches then form inside each bucket.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,6 @@ from fareflow.llm.tables import stored
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
 CHUNK_ROWS = 50_000
-_STEP_BITS = 7
 
 
 def byte_tokens(text: Column) -> Column:
@@ -29,46 +30,47 @@ def bucket_limits(lengths: np.ndarray, counts: np.ndarray, sums: np.ndarray,
                   buckets: int = BUCKETS) -> tuple[list[int], int]:
     """The bucket limits with the least padding, and that padding.
 
-    A histogram cell has the largest length in it, its number of documents and
-    the sum of their lengths; cells are in ascending order of length. Each limit
-    is the largest length of some cell.
+    Each cell has a length, its number of documents (at least one) and the sum of their
+    lengths; cells are in ascending order of length. Each limit is the length of some cell.
+
+    The padded tokens of a bucket from cell i to a limit x are a line in x for each i.
+    Only lines on the lower hull can be the least, so each bucket takes one pass.
     """
     cells = len(lengths)
     if not cells:
         return [], 0
-    rows = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
+    limit = [int(n) for n in lengths]
+    rows = [0, *(int(n) for n in np.cumsum(counts))]
     total = int(np.sum(sums))
     # least[j]: fewest padded tokens when the first j cells are in the buckets so far.
-    least = np.full(cells + 1, np.inf)
-    least[0] = 0
+    least = [0, *[math.inf] * cells]
     origins = []
     for _ in range(min(buckets, cells)):
-        now, origin = least.copy(), np.full(cells + 1, -1)
-        for j in range(1, cells + 1):
-            cost = least[:j] + (rows[j] - rows[:j]) * lengths[j - 1]
-            i = int(np.argmin(cost))
-            if cost[i] < now[j]:
-                now[j], origin[j] = cost[i], i
+        now, origin = least.copy(), [-1] * (cells + 1)
+        hull: list[int] = []
+        at = 0
+        for j, x in enumerate(limit, 1):
+            new = j - 1
+            if least[new] < math.inf:
+                while len(hull) - at > 1 and (
+                        (least[new] - least[hull[-2]]) * (rows[hull[-1]] - rows[hull[-2]])
+                        <= (least[hull[-1]] - least[hull[-2]]) * (rows[new] - rows[hull[-2]])):
+                    hull.pop()
+                hull.append(new)
+            while at + 1 < len(hull) and (least[hull[at + 1]] - rows[hull[at + 1]] * x
+                                          < least[hull[at]] - rows[hull[at]] * x):
+                at += 1
+            cost = least[hull[at]] + (rows[j] - rows[hull[at]]) * x
+            if cost < now[j]:
+                now[j], origin[j] = cost, hull[at]
         least = now
         origins.append(origin)
     limits, j = [], cells
     for origin in reversed(origins):
         if origin[j] >= 0:
-            limits.append(int(lengths[j - 1]))
-            j = int(origin[j])
-    return limits[::-1], int(least[cells]) - total
-
-
-def length_histogram(lengths: DataFrame, column: str = "n_tokens") -> DataFrame:
-    """Cells of ``lengths`` that are at most one part in 128 wide.
-
-    Their number grows with the logarithm of the longest text only: no more than
-    128 for each doubling.
-    """
-    n = F.col(column)
-    drop = F.greatest(F.lit(0), F.length(F.bin(n)) - (_STEP_BITS + 1))
-    return (lengths.groupBy(drop.alias("drop"), F.call_function("shiftright", n, drop).alias("step"))
-            .agg(F.max(n).alias("longest"), F.count("*").alias("n"), F.sum(n).alias("total")))
+            limits.append(limit[j - 1])
+            j = origin[j]
+    return limits[::-1], least[cells] - total
 
 
 def pack_batches(documents: DataFrame, tokens: Column | None = None, text: str = "text",
@@ -88,9 +90,10 @@ def pack_batches(documents: DataFrame, tokens: Column | None = None, text: str =
     """
     n_tokens = byte_tokens(F.col(text)) if tokens is None else tokens.cast("bigint")
     lengths = documents.select(n_tokens.alias("n_tokens"))
-    cells = sorted((r["longest"], r["n"], r["total"]) for r in length_histogram(lengths).collect())
-    longest, counts, sums = np.array(cells, np.int64).reshape(-1, 3).T
-    limits, _ = bucket_limits(longest, counts, sums, buckets)
+    # One row for each length that occurs: no more than the longest text has tokens.
+    cells = lengths.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
+    each, counts = (cells[c].to_numpy() for c in ("n_tokens", "count"))
+    limits, _ = bucket_limits(each, counts, each * counts, buckets)
     edges = F.lit(limits or [0]).cast("array<bigint>")
     chunks = max(1, -(-int(counts.sum()) // chunk_rows))
 

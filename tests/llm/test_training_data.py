@@ -68,6 +68,12 @@ def test_bucket_limits_have_the_least_padding():
         assert len(limits) <= buckets and limits[-1] == lengths[-1]
 
 
+def test_limits_tell_close_lengths_apart(spark):
+    documents = spark.createDataFrame([(1000,)] * 100 + [(1003,)], "n long")
+    packed = packing.pack_batches(documents, tokens=documents.n, buckets=2).select("n", "packing.*")
+    assert {(r.n, r.padded_tokens) for r in packed.collect()} == {(1000, 1000), (1003, 1003)}
+
+
 def test_batches_fit_the_budget(spark):
     lengths = [None, 0, 0, 5000, *range(1, 400), *[70] * 300]
     rows = [(i, None if n is None else "x" * n, i) for i, n in enumerate(lengths)] + [(3, "x" * 5000, 3)]
