@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm import (decontaminate, fingerprints, html, language, licenses, packing, repeats,
-                          secrets, simhash)
+                          secrets, simhash, toxicity)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                          "component_id")
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """A fixed quarter of the documents that language models never learn from."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+def is_held_out(doc_id: Column, parts: int = 4, part: int = 2) -> Column:
+    """A fixed part of the documents that models never learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +103,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "language_mixture.score", "language_mixture.languages")
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labels that aren't held out."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = is_held_out(F.col("doc_id"), 5, 0)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents, labels)
+    scored = documents.select("doc_id", held_out.alias("held_out"),
+                              toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that the document contains."""
     return decontaminate.find_leaks(_documents(spark, data_dir),
