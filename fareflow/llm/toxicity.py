@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -117,25 +118,47 @@ def features(text: Column, grams: np.ndarray) -> Column:
     return found(F.lower(text))
 
 
-def swapped_sentences(text: Column, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> Column:
-    """Sentences that name a group, each with every other group: an array of (said, swapped)."""
-    other = {term: (group, i) for group in groups for i, term in enumerate(group)}
-    longest = max(map(len, groups), default=0)
-    names = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(other, key=len, reverse=True)))})(?!\w)")
+def swapped_sentences(text: str, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> list[tuple[str, str]]:
+    """Each sentence of a lower-case text that names a group, with every other group in its place."""
+    other, names = _swaps(groups)
+    found = []
+    for sentence in _SENTENCE.findall(text) if names else ():
+        if names.search(sentence):
+            for k in range(1, max(map(len, groups))):
+                swapped = names.sub(lambda m: other[m[0]][k % len(other[m[0]])], sentence)
+                if swapped != sentence:
+                    found.append((sentence, swapped))
+    return found
 
-    @F.arrow_udf("array<struct<said: string, swapped: string>>")
-    def pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("said", pa.string()), ("swapped", pa.string())]))
+
+@lru_cache
+def _swaps(groups: tuple[tuple[str, ...], ...]) -> tuple[dict[str, tuple[str, ...]], re.Pattern | None]:
+    """The line of each term, beginning with it, and a pattern that finds all terms."""
+    other = {term: group[i:] + group[:i] for group in groups for i, term in enumerate(group)}
+    terms = "|".join(map(re.escape, sorted(other, key=len, reverse=True)))
+    return other, re.compile(rf"(?<!\w)(?:{terms})(?!\w)") if other else None
+
+
+def swap_changes(text: Column, grams: np.ndarray, groups: tuple[tuple[str, ...], ...]) -> Column:
+    """What swapping groups changes: an array of (lost, won), lists of features, per sentence."""
+
+    @F.arrow_udf("array<struct<lost: array<int>, won: array<int>>>")
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        numbers = pa.list_(pa.int32())
         for texts in batches:
             found = []
             for text in texts:
-                said = [m[0] for m in _SENTENCE.finditer(text.as_py() or "") if names.search(m[0])]
-                changed = [(s, names.sub(lambda m: other[m[0]][0][(other[m[0]][1] + k) % len(other[m[0]][0])], s))
-                           for s in said for k in range(1, longest)]
-                found.append([{"said": a, "swapped": b} for a, b in changed if a != b])
-            yield pa.array(found, kind)
+                pairs = swapped_sentences(text.as_py() or "", groups)
+                present: list[set[int]] = [set() for _ in range(2 * len(pairs))]
+                for first, _, owner, feature in _present(grams, pa.array(
+                        [s for pair in pairs for s in pair], pa.string())):
+                    for o, f in zip(owner.tolist(), feature.tolist()):
+                        present[first + o].add(f)
+                found.append([{"lost": sorted(a - b), "won": sorted(b - a)}
+                              for a, b in zip(present[::2], present[1::2])])
+            yield pa.array(found, pa.list_(pa.struct([("lost", numbers), ("won", numbers)])))
 
-    return pairs(F.lower(text)) if other else F.array().cast("array<struct<said: string, swapped: string>>")
+    return changes(F.lower(text))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic",
@@ -179,10 +202,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text", la
     read = sample.select("toxic", features(F.col("text"), grams).alias("f")).toArrow()
     toxic = read["toxic"].to_numpy().astype(np.float64)
     present = _matrix(read["f"].to_pylist(), len(grams))
-    pairs = sample.select(F.explode(swapped_sentences(F.col("text"), groups)).alias("p")).select(
-        features(F.col("p.said"), grams).alias("said"), features(F.col("p.swapped"), grams).alias("swapped"))
-    changes = pairs.select(F.array_except("said", "swapped").alias("lost"),
-                           F.array_except("swapped", "said").alias("won")).groupBy("lost", "won").count().collect()
+    changes = sample.select(F.explode(swap_changes(F.col("text"), grams, groups)).alias("c")).groupBy(
+        "c.lost", "c.won").count().collect()
     change = (_matrix([r.won for r in changes], len(grams)) - _matrix([r.lost for r in changes], len(grams)))
     times = np.array([r["count"] for r in changes], np.float64)
     return ToxicityModel(grams, *_fit(present, toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]),

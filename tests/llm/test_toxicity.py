@@ -52,11 +52,10 @@ def test_swapping_groups_changes_scores_less(spark):
     assert abs(fair[0] - fair[1]) < 0.05 and fair[0] < plain[0]
 
 
-def test_swapped_sentences(spark):
-    frame = spark.createDataFrame([("Men came. Two women and MEN left! Omen.",), (None,), ("",)], "text string")
-    got = [[tuple(p) for p in r.p] for r in frame.select(
-        tx.swapped_sentences(frame["text"], (("women", "men"),)).alias("p")).collect()]
-    assert got == [[("men came", "women came"), (" two women and men left", " two men and women left")], [], []]
+def test_swapped_sentences():
+    got = tx.swapped_sentences("men came. two women and men left! omen.", (("women", "men"),))
+    assert got == [("men came", "women came"), (" two women and men left", " two men and women left")]
+    assert tx.swapped_sentences("men came", ()) == tx.swapped_sentences("", (("women", "men"),)) == []
 
 
 def test_odd_texts_and_labels(spark):
