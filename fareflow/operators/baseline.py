@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fareflow.config import SURGE, SurgeParams
 from fareflow.functions import as_int_flag, ratio
+from fareflow.operators.dataset import stored
 from fareflow.session import new_work_path
 from fareflow.sources.lookups import small_side
 
@@ -54,7 +55,13 @@ def apply_fare_baseline(trips: DataFrame, baseline: DataFrame,
     keys = list(params.group_keys)
     path = new_work_path(trips.sparkSession, "fare-medians")
     baseline.select(*keys, "median_fare_per_mile").write.parquet(path)
-    medians = small_side(trips.sparkSession.read.parquet(path), MAX_BROADCAST_GROUPS)
+    return label_with_medians(trips, trips.sparkSession.read.parquet(path), params)
+
+
+def label_with_medians(trips: DataFrame, baseline: DataFrame, params: SurgeParams = SURGE) -> DataFrame:
+    """``apply_fare_baseline`` with medians that are stored already; ``trips`` may be a stream."""
+    keys = list(params.group_keys)
+    medians = small_side(baseline.select(*keys, "median_fare_per_mile"), MAX_BROADCAST_GROUPS)
     labelled = trips.join(medians, on=keys, how="left")
     return labelled.withColumns({
         "surge_multiplier": ratio("fare_per_mile", "median_fare_per_mile"),
@@ -96,10 +103,10 @@ def multiplier_threshold(labelled: DataFrame, p: float = 0.75,
     """A data-driven surge threshold: the p-quantile of the surge multiplier.
 
     One row: threshold, trips_at_or_above (multipliers >= threshold) and
-    labelled (non-null multipliers). Two aggregation passes: the quantile
-    (a single number, read back as a literal) and then the counts.
+    labelled (non-null multipliers). The multipliers are written once and read
+    twice: for the quantile (a single number, read back as a literal) and the counts.
     """
-    m = labelled.select("surge_multiplier").filter(F.col("surge_multiplier").isNotNull())
+    m = stored(labelled.select("surge_multiplier").filter(F.col("surge_multiplier").isNotNull()), "multipliers")
     threshold = m.agg(F.percentile_approx("surge_multiplier", p, accuracy)).first()[0]
     t = F.lit(threshold).cast("double")
     return m.agg(

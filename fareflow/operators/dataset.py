@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from pyspark.sql import types as T
 
 from fareflow.config import MAX_CATEGORIES, SPLIT_SEED
 from fareflow.schema import FEATURE_TABLE_SCHEMA, LABEL
-from fareflow.session import shared_dir
+from fareflow.session import new_work_path, shared_dir
+
+SPLIT_NAMES = ("train", "validation", "test")
 
 
 def checkpoint_report(df: DataFrame, expected: T.StructType = FEATURE_TABLE_SCHEMA,
@@ -42,14 +46,13 @@ def checkpoint_report(df: DataFrame, expected: T.StructType = FEATURE_TABLE_SCHE
 
 
 def require_valid_checkpoint(df: DataFrame, expected: T.StructType = FEATURE_TABLE_SCHEMA,
-                             label: str = LABEL) -> int:
-    """Fail before training when the checkpoint does not match; return its row count."""
+                             label: str = LABEL) -> None:
+    """Fail before training when the checkpoint does not match."""
     bad = checkpoint_report(df, expected, label).filter(~F.col("ok")).collect()
     if bad:
         raise ValueError("feature checkpoint does not match the expected schema: "
                          + ", ".join(f"{r.column_name} ({r.actual_type} vs {r.expected_type},"
                                      f" nulls {r.nulls})" for r in bad))
-    return df.count()
 
 
 def class_counts(df: DataFrame, label: str = LABEL) -> dict:
@@ -94,12 +97,17 @@ def invalid(c: str) -> Column:
     return x.isNull() | F.isnan(x.cast("double"))
 
 
-def valid_rows(df: DataFrame, features: list[str]) -> DataFrame:
-    """Rows with no null or NaN among ``features`` (what assembly keeps)."""
+def all_valid(features: list[str]) -> Column:
+    """Whether none of ``features`` is null or NaN."""
     cond = F.lit(True)
     for c in features:
         cond = cond & ~invalid(c)
-    return df.filter(cond)
+    return cond
+
+
+def valid_rows(df: DataFrame, features: list[str]) -> DataFrame:
+    """Rows with no null or NaN among ``features`` (what assembly keeps)."""
+    return df.filter(all_valid(features))
 
 
 def null_report(df: DataFrame, features: list[str]) -> DataFrame:
@@ -141,23 +149,44 @@ def assemble(df: DataFrame, features: list[str], output: str = "features") -> Da
                            handleInvalid="skip").transform(df)
 
 
-def row_draw(seed: int) -> Column:
+FILE_PLACE = ("_metadata.file_name", "_metadata.row_index")
+
+
+def row_draw(seed: int, place: Sequence[str] = FILE_PLACE) -> Column:
     """A number from 0 up to 1 that a row's file and place in it fix.
 
-    It works on tables read straight from parquet files. A rerun draws the same numbers
-    however the scan is partitioned, and repeated rows draw their own.
+    By default these are those of a table read straight from parquet files; ``place`` names
+    columns that hold them instead. A rerun draws the same numbers however the scan is
+    partitioned, and repeated rows draw their own.
     """
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
-    return F.pmod(place, F.lit(1 << 30)) / (1 << 30)
+    return F.pmod(F.xxhash64(*place, F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
 
 
-def with_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+def with_split(df: DataFrame, seed: int = SPLIT_SEED, place: Sequence[str] = FILE_PLACE) -> DataFrame:
     """Add ``split``: train for about 70 % of the rows, validation and test for 15 % each."""
-    draw = row_draw(seed)
+    draw = row_draw(seed, place)
     return df.withColumn("split", F.when(draw < 0.70, "train").when(draw < 0.85, "validation")
                          .otherwise("test"))
 
 
+def per_split(summary: DataFrame, counts: Sequence[str] = ("rows", "surge_rows"),
+              names: Sequence[str] = SPLIT_NAMES) -> DataFrame:
+    """One row for each split, also for those without rows: their ``counts`` are 0."""
+    splits = summary.sparkSession.createDataFrame([(n,) for n in names], "split string")
+    joined = splits.join(summary, "split", "left")
+    return joined.withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared one and read it back.
+
+    Jobs that need the same rows several times read these files, not the plan behind them.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and read it back.
 

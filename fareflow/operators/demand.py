@@ -95,6 +95,44 @@ def attach_demand(trips: DataFrame, scored: DataFrame,
     return trips.join(side, on=BUCKET_KEYS, how="left")
 
 
+def supply_balance(labelled: DataFrame, params: DemandParams = DEMAND) -> DataFrame:
+    """Ride requests against cars set free, per zone and 15-minute bucket.
+
+    Every trip is a request in its pick-up zone and, when it ends, an arrival in its
+    drop-off zone, where the car is free again. Both events are counted in one aggregation,
+    so a zone's requests and arrivals need no join. A trip without a pick-up zone is an
+    arrival only. ``balance`` is arrivals - requests: below 0, demand outpaces supply.
+    """
+    events = F.array(
+        F.struct(F.col("PULocationID").alias("zone_id"),
+                 bucket_of("request_datetime", params.bucket_seconds).alias("time_bucket"),
+                 F.lit(1).alias("request"), F.coalesce("is_surge", F.lit(0)).alias("surge")),
+        F.struct(F.col("DOLocationID").alias("zone_id"),
+                 bucket_of("dropoff_datetime", params.bucket_seconds).alias("time_bucket"),
+                 F.lit(0).alias("request"), F.lit(0).alias("surge")))
+    counted = labelled.select(F.explode(events).alias("e")).select("e.*").where(
+        "zone_id is not null and time_bucket is not null").groupBy("zone_id", "time_bucket").agg(
+        F.sum("request").alias("requests"), F.count_if(F.col("request") == 0).alias("arrivals"),
+        F.sum("surge").cast("bigint").alias("surge_trips"))
+    return counted.select("zone_id", "time_bucket", "requests", "arrivals",
+                          (F.col("arrivals") - F.col("requests")).alias("balance"), "surge_trips",
+                          ratio("surge_trips", "requests").alias("surge_share"))
+
+
+def demand_tiers(scored: DataFrame, params: DemandParams = DEMAND) -> DataFrame:
+    """Grade scored buckets: ``demand_tier`` low, medium or high and ``tier_index`` 0, 1 or 2.
+
+    High demand has a z-score of at least the threshold; scores of exactly that are common,
+    so 1e-9 is allowed for rounding. Low demand lies below the average. Buckets without a
+    score have no tier.
+    """
+    z = F.col("demand_zscore")
+    index = F.when(z >= params.z_threshold - 1e-9, 2).when(
+        z.isNotNull() & (F.col("trips_in_window") < F.col("avg_demand")), 0).when(z.isNotNull(), 1)
+    return scored.withColumn("tier_index", index).withColumn(
+        "demand_tier", F.get(F.array(*map(F.lit, ("low", "medium", "high"))), F.col("tier_index")))
+
+
 def zone_profile(scored: DataFrame) -> DataFrame:
     """Per non-null zone: buckets, trips, peak bucket, high and unscored buckets."""
     return (scored.filter(F.col("PULocationID").isNotNull())

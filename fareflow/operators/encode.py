@@ -59,8 +59,10 @@ def index_report(df: DataFrame, model: StringIndexerModel, column: str,
             .select(column, count_col, index_col))
 
 
-def one_hot_zones(df: DataFrame,
-                  columns: tuple[str, ...] = ("PULocationID", "DOLocationID")) -> DataFrame:
+ZONE_COLUMNS = ("PULocationID", "DOLocationID")
+
+
+def one_hot_zones(df: DataFrame, columns: tuple[str, ...] = ZONE_COLUMNS) -> DataFrame:
     """Sparse one-hot vectors ``{col}_vec`` for zone id columns.
 
     Zone ids are used directly as category numbers, so vector slot k stands

@@ -4,19 +4,19 @@ Input rows carry group columns (for example model and split), a 0/1 ``label``,
 a ``score`` in [0, 1] (the predicted chance of label 1) and a 0/1
 ``prediction``. All 0/1 metrics come from one aggregation of four counts per
 group. Curve-based metrics (exact AUC, the best-F1 threshold) need running
-sums over score levels; those are computed in two levels - totals of
-fixed-width score blocks, then running sums inside each block - so no task
-ever holds all score levels of a model, however many rows it scored.
+sums over score levels; those are computed in two steps - totals of score
+blocks, then running sums inside each block. The blocks are cut at quantiles of
+the levels, so no task ever holds most of them, however close scores lie together.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Score blocks for the two-level running sums: scores in [0, 1] are cut into
-# this many equal-width blocks.
-SCORE_BLOCKS = 4096
+# The score levels are cut into this many blocks of about the same size.
+SCORE_BLOCKS = 1024
 
 
 def score_levels(df: DataFrame, group_cols: list[str], label: str = "label",
@@ -27,6 +27,16 @@ def score_levels(df: DataFrame, group_cols: list[str], label: str = "label",
                  F.count_if(F.col(label) == 0).alias("neg")))
 
 
+def score_block(levels: DataFrame, blocks: int = SCORE_BLOCKS) -> DataFrame:
+    """Add ``__block``: the number of the quantile range that a level's score lies in."""
+    shares = [i / blocks for i in range(1, blocks)]
+    cuts = levels.agg(F.percentile_approx("score", shares, 10 * blocks)).first()[0] or []
+    # Bucketizer needs three limits at least.
+    limits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
+    return Bucketizer(splits=limits, inputCol="score", outputCol="__block",
+                      handleInvalid="keep").transform(levels)
+
+
 def running_sums(levels: DataFrame, group_cols: list[str], value_cols: list[str],
                  descending: bool = False, blocks: int = SCORE_BLOCKS) -> DataFrame:
     """Add ``before_<c>``: the sum of ``c`` over levels strictly before this one.
@@ -35,8 +45,7 @@ def running_sums(levels: DataFrame, group_cols: list[str], value_cols: list[str]
     (at most ``blocks`` rows per group) give each block's offset; a window per
     (group, block) adds the sums of earlier levels of the same block.
     """
-    block = F.least(F.greatest(F.floor(F.col("score") * blocks), F.lit(0)), F.lit(blocks))
-    lv = levels.withColumn("__block", block.cast("int"))
+    lv = score_block(levels, blocks)
     order_block = F.col("__block").desc() if descending else F.col("__block").asc()
     totals = lv.groupBy(*group_cols, "__block").agg(
         *[F.sum(c).alias(f"__bt_{c}") for c in value_cols])

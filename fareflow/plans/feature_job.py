@@ -5,6 +5,9 @@ label (fare baseline) -> demand z-score of the trip's zone and 15-minute
 bucket -> driver pay ratio and fee flags -> licence and borough indexes ->
 drop unlabelled rows -> write parquet.
 
+The cleaned trips are written once. The fare baseline, the demand counts, the indexes
+and the features are all built from those files, so the raw files are scanned once.
+
 Shuffles: the fare baseline and bucket counts are partial aggregations; the
 baseline, demand baseline and zone lookup are small and joined by broadcast;
 only the bucket scores are joined to trips on (zone, bucket), a key without
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators.baseline import label_surge
 from fareflow.operators.clean import clean_trips
+from fareflow.operators.dataset import stored
 from fareflow.operators.demand import attach_demand, demand_signal
 from fareflow.operators.encode import fit_indexes
 from fareflow.operators.features import (add_driver_pay_ratio, add_fee_flags, add_rates,
@@ -31,9 +35,12 @@ from fareflow.sources.lookups import zones_are_small
 from fareflow.session import new_work_path
 
 
-def build_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """All model features of cleaned, labelled trips, in the checkpoint schema."""
-    cleaned = trips.transform(clean_trips).transform(add_time_features).transform(add_rates)
+def build_features(trips: DataFrame, zones: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """All model features of cleaned, labelled trips, in the checkpoint schema.
+
+    ``keep`` names trip columns to carry along in front of them.
+    """
+    cleaned = stored(trips.transform(clean_trips).transform(add_time_features).transform(add_rates), "cleaned-trips")
     labelled = label_surge(cleaned)
     with_demand = attach_demand(labelled, demand_signal(cleaned))
     x = with_demand.transform(add_driver_pay_ratio).transform(add_fee_flags)
@@ -52,7 +59,7 @@ def build_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
                ).otherwise(F.col("license_index")))
 
     x = x.filter(F.col(LABEL).isNotNull())
-    return x.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+    return x.select(*(keep or []), *[F.col(f.name).cast(f.dataType).alias(f.name)
                       for f in FEATURE_TABLE_SCHEMA.fields])
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareflow.operators.baseline import fit_fare_baseline
+from fareflow.plans import tables
 from fareflow.session import new_work_path
 from fareflow.streaming import trips as st
 
@@ -40,6 +42,17 @@ def streaming_platform_hourly_counts(spark: SparkSession, data_dir: str) -> Data
     return st.maintain_platform_hourly(spark, _trips(data_dir), table, progress)
 
 
+def streaming_surge_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surge share per zone and 15-minute bucket, kept current as trips stream in.
+
+    The fare baseline comes from all trips known so far and is stored before the stream starts.
+    """
+    table, progress = _paths(spark, "surge_monitor")
+    medians = new_work_path(spark, "surge_monitor_medians")
+    fit_fare_baseline(tables.cleaned(spark, data_dir)).write.parquet(medians)
+    return st.monitor_surge(spark, _trips(data_dir), medians, table, progress)
+
+
 def streaming_high_demand_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-demand zone buckets over the streamed bucket counts."""
     table, progress = _paths(spark, "bucket_demand")

@@ -72,8 +72,8 @@ def hourly_surge_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _surge_with_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = tables.labelled(spark, data_dir)
-    return attach_demand(trips, demand_signal(trips))
+    trips = tables.cleaned(spark, data_dir)
+    return attach_demand(bl.label_surge(trips), demand_signal(trips))
 
 
 def high_demand_surge_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

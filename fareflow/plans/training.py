@@ -11,21 +11,22 @@ that the many passes a tree fit makes read files, not the lineage.
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.operators import dataset as ds
 from fareflow.operators import evaluate as ev
 from fareflow.operators import models as ml
-from fareflow.operators.encode import one_hot_zones
+from fareflow.operators.encode import ZONE_COLUMNS, fit_indexes, one_hot_zones
 from fareflow.plans import tables
 from fareflow.plans.reduce import fit_components
 from fareflow.schema import FEATURE_SETS, FULL_23, LABEL, MANUAL_16
 from fareflow.session import new_work_path
 
-SPLIT_NAMES = ("train", "validation", "test")
 BOOST_SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 7
+CATEGORY_BINS = 512
 # Boosting settings searched on the manual feature set.
 SEARCH_GRID = {
     "learning_rate": [0.01, 0.05, 0.1],
@@ -89,16 +90,16 @@ def prepared_splits(spark: SparkSession, data_dir: str, features: list[str],
     weighted = ml.with_label(ds.with_class_weight(drawn, ds.balanced_weights(raw)))
     rows = ds.materialize(ds.assemble(weighted, features).select(
         "split", LABEL, "label", "class_weight", "features"))
-    return tuple(rows.where(F.col("split") == name).drop("split") for name in SPLIT_NAMES)
+    return tuple(rows.where(F.col("split") == name).drop("split") for name in ds.SPLIT_NAMES)
 
 
 def train_validation_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and surge rows of the 70 / 15 / 15 split of assembled checkpoint rows."""
     splits = prepared_splits(spark, data_dir, MANUAL_16)
-    parts = [s.select(F.lit(n).alias("split"), LABEL) for n, s in zip(SPLIT_NAMES, splits)]
+    parts = [s.select(F.lit(n).alias("split"), LABEL) for n, s in zip(ds.SPLIT_NAMES, splits)]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.count_if(F.col(LABEL) == 1).alias("surge_rows"))
+    return ds.per_split(union.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
+                                                   F.count_if(F.col(LABEL) == 1).alias("surge_rows")))
 
 
 def _scored_splits(model, named: dict[str, DataFrame]) -> DataFrame:
@@ -116,8 +117,8 @@ def _train_job(spark: SparkSession, data_dir: str, fit, model_path: str) -> Data
     model = fit(train)
     model.write().save(model_path)
     ml.importances(spark, model, MANUAL_16).write.parquet(f"{model_path}-importances")
-    return ml.quality(_scored_splits(model, {"train": train, "validation": validation}),
-                      ["split"])
+    return ds.per_split(ml.quality(_scored_splits(model, {"train": train, "validation": validation}),
+                                   ["split"]), ["rows"], ds.SPLIT_NAMES[:2])
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str,
@@ -171,20 +172,71 @@ def score_trips(spark: SparkSession, data_dir: str, model_path: str | None = Non
 
 
 def feature_set_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation AUC of the weighted tree on the full, no-rate and manual feature sets."""
-    rows = []
+    """Validation AUC of the weighted tree on the full, no-rate and manual feature sets.
+
+    The rows are checked, split and written once, with one vector for each feature set.
+    """
+    raw = tables.features_table(spark, data_dir)
+    ds.require_valid_checkpoint(raw)
+    weighted = ml.with_label(ds.with_class_weight(ds.with_split(raw), ds.balanced_weights(raw)))
     for name, features in FEATURE_SETS.items():
-        train, validation, _ = prepared_splits(spark, data_dir, features)
-        model = ml.fit_tree(train)
-        q = ml.quality(_scored_splits(model, {"train": train, "validation": validation}),
-                       ["split"]).collect()
-        aucs = {r.split: r.auc for r in q}
-        top = ml.importances(spark, model, features).filter(F.col("rank") == 1).first()
-        rows.append((name, len(features), train.count(), aucs.get("train"),
-                     aucs.get("validation"), top.feature))
+        weighted = VectorAssembler(inputCols=features, outputCol=name, handleInvalid="keep").transform(
+            weighted.withColumn(f"{name}_valid", ds.all_valid(features)))
+    flags = [f"{n}_valid" for n in FEATURE_SETS]
+    prepared = ds.materialize(weighted.select("split", "label", "class_weight", *FEATURE_SETS, *flags))
+
+    def rate(name: str) -> tuple:
+        rows = prepared.where(f"{name}_valid").withColumnRenamed(name, "features")
+        model = ml.fit_tree(rows.where("split = 'train'"))
+        scored = ml.score(model, rows.where("split != 'test'")).select("split", "label", "score")
+        found = {r.split: r for r in ev.auc(scored, ["split"]).collect()}
+        train, validation = (found.get(split) for split in ds.SPLIT_NAMES[:2])
+        top = ml.importances(spark, model, FEATURE_SETS[name]).filter(F.col("rank") == 1).first()
+        return (name, len(FEATURE_SETS[name]), train.positives + train.negatives, train.auc,
+                validation and validation.auc, top.feature)
+
+    return spark.createDataFrame(
+        ml.fit_many(rate, [{"name": n} for n in FEATURE_SETS], len(FEATURE_SETS)),
+        "feature_set string, features int, train_rows bigint, train_auc double, "
+        "validation_auc double, top_feature string")
+
+
+def zone_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted tree with zones as numbers, as categories and as one-hot indicators.
+
+    All three see the same rows and the same split. A number lets the tree cut the zones
+    only where their ids happen to lie; as categories it groups them by their surge share,
+    which their index tells it to by its metadata. Zones unseen in training share a category
+    of their own and lose no row.
+    """
+    raw = tables.features_table(spark, data_dir)
+    ds.require_valid_checkpoint(raw)
+    weighted = ml.with_label(ds.with_class_weight(ds.with_split(raw), ds.balanced_weights(raw)))
+    rows = ds.assemble(weighted, MANUAL_16, "number")
+    others = [c for c in MANUAL_16 if c not in ZONE_COLUMNS]
+    categories = [f"{c}_category" for c in ZONE_COLUMNS]
+    indexes = fit_indexes(rows.where("split = 'train'"), list(ZONE_COLUMNS), categories)
+    most = 1 + max(map(len, indexes.labelsArray))
+    rows = indexes.transform(rows)
+    rows = ds.assemble(one_hot_zones(ds.assemble(rows, categories + others, "category")),
+                       [f"{c}_vec" for c in ZONE_COLUMNS] + others, "one_hot")
+    encodings = {"category": {"maxBins": max(CATEGORY_BINS, most)}, "number": {}, "one_hot": {}}
+    rows = ds.materialize(rows.select("split", "label", "class_weight", *encodings))
+
+    def rate(encoding: str) -> tuple:
+        named = rows.withColumnRenamed(encoding, "features")
+        model = ml.fit_tree(named.where("split = 'train'"), **encodings[encoding])
+        scored = ml.score(model, named.where("split != 'test'")).select("split", "label", "score")
+        found = {r.split: (r.positives + r.negatives, r.auc) for r in ev.auc(scored, ["split"]).collect()}
+        train, validation = (found.get(name, (0, None)) for name in ds.SPLIT_NAMES[:2])
+        return encoding, train[0], validation[0], train[1], validation[1]
+
+    found = ml.fit_many(rate, [{"encoding": e} for e in encodings], len(encodings))
+    known = [r for r in found if r[4] is not None]
+    best = min(known, key=lambda r: (-r[4], r[0]))[0] if known else None
     return spark.createDataFrame(
-        rows, "feature_set string, features int, train_rows bigint, train_auc double, "
-              "validation_auc double, top_feature string")
+        [(*r, r[0] == best) for r in found], "encoding string, train_rows bigint, validation_rows bigint, "
+        "train_auc double, validation_auc double, best boolean")
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str,

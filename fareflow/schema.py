@@ -30,6 +30,14 @@ TRIP_SCHEMA = T.StructType([
 
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# Where a trip stands in its source files. Trips have no id of their own, and exact
+# copies are common, so this is what tells one row from another.
+PLACE_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("source_row", T.LongType()),
+])
+PLACE = [f.name for f in PLACE_SCHEMA.fields]
+
 # The current monthly file layout, as delivered: timestamps without time zone,
 # 64-bit zone ids, the newer congestion fee. Streams declare it so every
 # arriving file is read with the same types.

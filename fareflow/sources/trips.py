@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareflow.schema import TRIP_SCHEMA
+from fareflow.schema import PLACE_SCHEMA, TRIP_SCHEMA
 from fareflow.session import ensure_utc
 
 FOOTERS_AT_ONCE = 32
@@ -116,12 +116,14 @@ def source_schema(spark: SparkSession, paths: list[str] | str) -> T.StructType:
 
 
 def load_trips(spark: SparkSession, paths: list[str] | str,
-               target: T.StructType = TRIP_SCHEMA, strict: bool = False) -> DataFrame:
+               target: T.StructType = TRIP_SCHEMA, strict: bool = False,
+               with_place: bool = False) -> DataFrame:
     """Load every trip file under ``paths`` into one DataFrame in ``target``.
 
     Files are discovered, grouped by footer schema, scanned once per group with
     that schema, aligned by name and unioned by name. Repeated rows are kept.
-    Raises ``ValueError`` when no parquet file is found.
+    ``with_place`` adds each row's file and its number in it, which stay the same
+    on every reading. Raises ``ValueError`` when no parquet file is found.
     """
     ensure_utc(spark)
     if isinstance(paths, str):
@@ -129,10 +131,16 @@ def load_trips(spark: SparkSession, paths: list[str] | str,
     files = discover_parquet_files(spark, paths)
     if not files:
         raise ValueError(f"no parquet trip files found under {paths}")
-    frames = [
-        align_to_schema(spark.read.schema(schema).parquet(*group), target, strict)
-        for schema, group in group_files_by_schema(spark, files).values()
-    ]
+    if with_place:
+        target = T.StructType(target.fields + PLACE_SCHEMA.fields)
+
+    def scan(schema: T.StructType, group: list[str]) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(*group)
+        return rows.withColumns({"source_file": F.col("_metadata.file_path"),
+                                 "source_row": F.col("_metadata.row_index")}) if with_place else rows
+
+    frames = [align_to_schema(scan(schema, group), target, strict)
+              for schema, group in group_files_by_schema(spark, files).values()]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -181,11 +189,18 @@ def schema_drift(spark: SparkSession, sources: dict[str, str],
 
     ``sources`` maps a source name to its path. The report is built from file
     footers only (schemas, never rows). Where files of one source differ in a
-    column, each way of loading it has a row.
+    column, its row lists all their types, and the action is the one that changes
+    most: a cast, else filling with nulls.
     """
-    rows: dict[tuple, None] = {}
+    found: dict[tuple[str, str], list[tuple]] = {}
     for name, path in sources.items():
         files = discover_parquet_files(spark, [path])
         for schema, _ in group_files_by_schema(spark, files).values():
-            rows |= dict.fromkeys(drift_rows(name, schema, target))
-    return spark.createDataFrame(list(rows), DRIFT_SCHEMA)
+            for row in drift_rows(name, schema, target):
+                found.setdefault(row[:2], []).append(row[2:])
+    rows = []
+    for key, ways in found.items():
+        types = sorted({source for source, _, _ in ways if source})
+        action = min((way[2] for way in ways), key=["cast", "fill_null", "drop", "keep"].index)
+        rows.append((*key, ", ".join(types) or None, ways[0][1], action))
+    return spark.createDataFrame(rows, DRIFT_SCHEMA)

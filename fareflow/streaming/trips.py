@@ -14,28 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareflow.config import DEMAND
+from fareflow.operators.baseline import label_with_medians
 from fareflow.operators.clean import clean_trips
 from fareflow.operators.demand import (BUCKET_KEYS, add_time_bucket, fit_demand_baseline,
                                        score_buckets)
+from fareflow.operators.features import add_rates, add_time_features
 from fareflow.functions import hour_utc, weekday_utc
-from fareflow.schema import CURRENT_LAYOUT, TRIP_SCHEMA
+from fareflow.schema import CURRENT_LAYOUT, PLACE_SCHEMA, TRIP_SCHEMA
 from fareflow.session import ensure_utc
-from fareflow.sources.trips import align_to_schema
-from fareflow.streaming.upsert import batch_writer, read_current
+from fareflow.sources.trips import align_to_schema, group_files_by_schema
+from fareflow.streaming.upsert import batch_writer, committed_attempts, read_current
 
 
 def trip_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                layout: T.StructType = CURRENT_LAYOUT, files_per_batch: int | None = None) -> DataFrame:
+                layout: T.StructType = CURRENT_LAYOUT, files_per_batch: int | None = None,
+                with_file: bool = False) -> DataFrame:
     """New trip files under ``folder`` (a path or a glob) matching ``file_pattern``, in the target schema.
 
     Every file is read with the declared ``layout``: a column of another type fails
-    the batch, and a column that a file lacks is null.
+    the batch, and a column that a file lacks is null. ``with_file`` adds ``source_file``,
+    by which ``require_layout`` can refuse such files.
     """
     ensure_utc(spark)
     reader = spark.readStream.schema(layout).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return align_to_schema(reader.parquet(folder), TRIP_SCHEMA)
+    files = reader.parquet(folder)
+    if with_file:
+        return align_to_schema(files.withColumn("source_file", F.col("_metadata.file_path")),
+                               T.StructType(TRIP_SCHEMA.fields + PLACE_SCHEMA.fields[:1]))
+    return align_to_schema(files, TRIP_SCHEMA)
 
 
 def run_until_caught_up(writer, checkpoint: str):
@@ -47,17 +55,34 @@ def run_until_caught_up(writer, checkpoint: str):
     return query
 
 
+def require_layout(spark: SparkSession, files: list[str], layout: T.StructType = CURRENT_LAYOUT) -> None:
+    """Fail if a file lacks a column of ``layout``; only footers are read."""
+    wanted = {f.name for f in layout.fields}
+    for schema, group in group_files_by_schema(spark, files).values():
+        missing = sorted(wanted - {f.name for f in schema.fields})
+        if missing:
+            raise ValueError(f"{group[0]} lacks the declared columns {missing}")
+
+
 def ingest(spark: SparkSession, folder: str, table: str, checkpoint: str,
            file_pattern: str = "*.parquet") -> DataFrame:
-    """Append arriving trip files to a parquet trip table, each file exactly once.
+    """Append arriving trip files to a trip table, each file exactly once; return the table.
 
-    The file sink commits every batch in its own log, so a restart neither
-    loses nor repeats rows; readers of ``table`` see committed batches only.
+    A file that lacks a declared column stops the stream before any row of its batch is
+    written: reading it would silently give nulls. Each batch is committed as a whole under
+    its number, so a restart neither loses nor repeats rows.
     """
-    stream = trip_stream(spark, folder, file_pattern)
-    run_until_caught_up(stream.writeStream.format("parquet").option("path", table)
-                        .outputMode("append"), checkpoint)
-    return spark.read.parquet(table)
+    append = batch_writer(table)
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        require_layout(batch.sparkSession, files)
+        append(batch.drop("source_file"), batch_id)
+
+    stream = trip_stream(spark, folder, file_pattern, with_file=True)
+    run_until_caught_up(stream.writeStream.foreachBatch(checked), checkpoint)
+    batches = committed_attempts(spark, table)
+    return spark.read.schema(TRIP_SCHEMA).parquet(*batches) if batches else spark.createDataFrame([], TRIP_SCHEMA)
 
 
 def bucket_demand_updates(trips: DataFrame) -> DataFrame:
@@ -109,6 +134,40 @@ def maintain_platform_hourly(spark: SparkSession, folder: str, table: str, check
     return current
 
 
+def surge_updates(trips: DataFrame, medians: DataFrame) -> DataFrame:
+    """Running labelled trips, surge trips and sum of multipliers per zone and bucket.
+
+    ``medians`` is a stored fare baseline; each arriving trip is labelled against it.
+    """
+    cleaned = clean_trips(trips).transform(add_time_features).transform(add_rates)
+    labelled = label_with_medians(cleaned, medians).where(F.col("is_surge").isNotNull())
+    return add_time_bucket(labelled).groupBy(*BUCKET_KEYS).agg(
+        F.count(F.lit(1)).alias("labelled_trips"), F.sum("is_surge").alias("surge_trips"),
+        F.sum("surge_multiplier").alias("multiplier_total"))
+
+
+def monitor_surge(spark: SparkSession, folder: str, medians: str, table: str, checkpoint: str,
+                  file_pattern: str = "*.parquet") -> DataFrame:
+    """Keep surge shares per zone and bucket current; return their latest state.
+
+    ``medians`` is where the fare baseline was stored before the stream started. It doesn't
+    change while the stream runs, nor when it goes on after a stop, so every trip is
+    measured against the same fares. Late trips update their own bucket, however late.
+    """
+    updates = surge_updates(trip_stream(spark, folder, file_pattern), spark.read.parquet(medians))
+    run_until_caught_up(updates.writeStream.outputMode("update")
+                        .foreachBatch(batch_writer(table)), checkpoint)
+    sums = ["labelled_trips", "surge_trips", "multiplier_total"]
+    current = read_current(spark, table, BUCKET_KEYS, sums)
+    if current is None:
+        current = spark.createDataFrame([], "PULocationID bigint, time_bucket bigint, labelled_trips bigint, "
+                                            "surge_trips bigint, multiplier_total double")
+    return current.select(
+        *BUCKET_KEYS, F.timestamp_seconds(F.col("time_bucket") * DEMAND.bucket_seconds).alias("bucket_start"),
+        "labelled_trips", "surge_trips", (F.col("surge_trips") / F.col("labelled_trips")).alias("surge_share"),
+        (F.col("multiplier_total") / F.col("labelled_trips")).alias("mean_multiplier"))
+
+
 def high_demand_buckets(bucket_table: DataFrame) -> DataFrame:
     """Buckets of the maintained table whose z-score against the zone's hour and
     weekday history is at least the high-demand threshold."""

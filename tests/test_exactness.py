@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from fareflow.config import SURGE
-from fareflow.operators.evaluate import auc, best_f1_threshold
+from fareflow.operators.evaluate import auc, best_f1_threshold, running_sums, score_block
 from fareflow.plans import streams
 
 
@@ -37,3 +37,13 @@ def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
     trips = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "hv_trips.parquet"))
     trips.repartition(3).write.parquet(str(tmp_path / "hv_trips.parquet"))
     assert streams.streaming_trip_ingest(spark, str(tmp_path)).count() == trips.count()
+
+
+def test_close_scores_are_spread_over_blocks(spark):
+    """Nearly all scores lie in one thousandth of the range."""
+    levels = spark.range(20_000).selectExpr(
+        "if(id < 19900, 0.5 + id / 2e7, id / 20000) as score", "1 as pos", "1 as neg")
+    sizes = [r["count"] for r in score_block(levels, 64).groupBy("__block").count().collect()]
+    assert len(sizes) > 50 and max(sizes) < 2 * 20_000 / 64
+    sums = running_sums(levels, [], ["neg"], blocks=64).orderBy("score").select("before_neg").collect()
+    assert [r.before_neg for r in sums] == list(range(20_000))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareflow.schema import TRIP_SCHEMA
 from fareflow.operators.profile import repeated_rows
+from fareflow.sources.lookups import read_zones
 from fareflow.sources.trips import (discover_parquet_files, group_files_by_schema,
                                     load_trips, schema_drift, source_schema)
 from tests.plans import plan_text
@@ -161,3 +162,18 @@ def test_repeated_rows_of_no_rows(spark):
     got = repeated_rows(df, "empty").collect()[0]
     assert (got.trip_rows, got.distinct_rows, got.surplus_copies, got.repeated_groups,
             got.max_copies) == (0, 0, 0, 0, 0)
+
+
+def test_drift_report_has_one_row_per_column_of_a_mixed_folder(spark, drift_folder):
+    rows = schema_drift(spark, {"all": drift_folder}).collect()
+    found = {r.column_name: r for r in rows}
+    assert len(found) == len(rows)
+    assert (found["PULocationID"].source_type, found["PULocationID"].action) == ("bigint, double, int", "cast")
+    assert (found["airport_fee"].source_type, found["airport_fee"].action) == ("double", "fill_null")
+    assert found["tips"].action == "keep" and found["cbd_congestion_fee"].action == "drop"
+
+
+def test_zones_from_csv(spark, small_dir, tmp_path):
+    stored = read_zones(spark, f"{small_dir}/taxi_zones.parquet")
+    stored.toPandas().to_csv(f"{tmp_path}/zones.csv", index=False)
+    assert sorted(read_zones(spark, f"{tmp_path}/zones.csv").collect()) == sorted(stored.collect())

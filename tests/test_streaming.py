@@ -5,11 +5,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from fareflow.operators.baseline import fit_fare_baseline, label_with_medians
 from fareflow.operators.clean import clean_trips
 from fareflow.operators.demand import bucket_counts
 from fareflow.plans import tables
 from fareflow.schema import TRIP_COLUMNS
 from fareflow.streaming import trips as st
+from fareflow.streaming.upsert import committed_attempts
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +82,33 @@ def test_replayed_batch_is_written_once(spark):
     assert len(committed_attempts(spark, table)) == 2
     current = {r.k: r.v for r in read_current(spark, table, ["k"], ["v"]).collect()}
     assert current == {1: 6, 2: 7}
+
+
+def test_surge_monitor_absorbs_late_trips_after_a_stop(spark, small_dir, arriving):
+    root, staged = arriving
+    inbox, table, progress, medians = (f"{root}/{n}" for n in ("inbox_c", "surge", "surge_progress", "medians"))
+    fit_fare_baseline(tables.cleaned(spark, small_dir)).write.parquet(medians)
+    _arrive(spark, f"{staged}/first", inbox, "hv_trips_1")
+    first = st.monitor_surge(spark, inbox, medians, table, progress, "hv_trips*.parquet")
+    seen = first.agg(F.sum("labelled_trips")).first()[0]
+    _arrive(spark, f"{staged}/second", inbox, "hv_trips_2")
+    got = st.monitor_surge(spark, inbox, medians, table, progress, "hv_trips*.parquet")
+    trips = tables.cleaned(spark, small_dir, ("hv_trips",))
+    labelled = label_with_medians(trips, spark.read.parquet(medians)).where("is_surge is not null")
+    want = labelled.groupBy("PULocationID", F.floor(F.unix_seconds("request_datetime") / 900).alias("b")).agg(
+        F.count("*"), F.sum("is_surge"), F.round(F.avg("surge_multiplier"), 9))
+    assert 0 < seen < labelled.count()
+    assert sorted(map(tuple, want.collect())) == sorted(map(tuple, got.select(
+        "PULocationID", "time_bucket", "labelled_trips", "surge_trips", F.round("mean_multiplier", 9)).collect()))
+
+
+def test_ingest_refuses_files_that_lack_a_column(spark, arriving):
+    root, staged = arriving
+    inbox, table, progress = f"{root}/inbox_d", f"{root}/refusing", f"{root}/refusing_progress"
+    spark.read.parquet(f"{staged}/first").drop("tips").coalesce(1).write.parquet(f"{staged}/short")
+    _arrive(spark, f"{staged}/second", inbox, "hv_trips_1")
+    first = st.ingest(spark, inbox, table, progress).count()
+    _arrive(spark, f"{staged}/short", inbox, "hv_trips_2")
+    with pytest.raises(Exception, match="lacks the declared columns.*tips"):
+        st.ingest(spark, inbox, table, progress)
+    assert sum(spark.read.parquet(p).count() for p in committed_attempts(spark, table)) == first
