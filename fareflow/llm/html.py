@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 
 from fareflow.llm.tables import stored
 
+# A tag without its > ends where the next one begins, so every alternative matches where it
+# starts and takes time in proportion to what it matches.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:=\s*+\"[^\"]*\"|=\s*+'[^']*'|[^<>])*+)(?:>|(?=<)|\Z)|<[!?][^>]*(?:>|\Z)",
+    re.I | re.S)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label
     mark q s samp small span strike strong sub sup time tt u var wbr""".split())
@@ -39,14 +42,22 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 # Blocks that end where the next one of the same family begins.
 LEAVES = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 LEADS = frozenset("h1 h2 h3 h4 h5 h6 dt th td".split())
-# Elements, and words in class, id or role, that mark what isn't part of an article.
+# Elements, and names in class, id or role, that mark what isn't part of an article. A name
+# may join several such words, with others that only speak of layout, as in site-footer.
 BOILERPLATE_TAGS = frozenset("nav footer aside form button dialog menu head".split())
 BOILERPLATE_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies footer menu nav navbar navigation newsletter notice popup promo
     related share sharing sidebar social sponsored subscribe widget""".split())
+LAYOUT_WORDS = frozenset("""area article articles bar block bottom box buttons consent container content global header
+    icons inner item items left links list main media page panel post posts primary right secondary section signup
+    site slot top unit wrap wrapper""".split())
 ARTICLE_TAGS = frozenset(["article", "main"])
-# Names on these speak of the page's layout, as in <body class="no-sidebar">.
-WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
+# Names on these speak of the page's layout, as in <body class="no-sidebar">, or of their text.
+NEVER_JUDGED = ARTICLE_TAGS | LEAVES | {"html", "body"}
+# A wrapper of more parts tells containers apart by their tags alone.
+MAX_PARTS = 500
+# So many different pages show what belongs to their site, however much of them it is.
+SITE_PAGES = 5
 
 
 class Block(NamedTuple):
@@ -63,8 +74,8 @@ class Block(NamedTuple):
 class Part(NamedTuple):
     """A container in a wrapper.
 
-    ``fixed`` is the text's hash, or 0 for a slot. ``page`` is the hash of the page it
-    was seen on, or 0 if it was seen on pages that differ.
+    ``fixed`` is the text's hash, or 0 for a slot, and ``size`` its length. ``page`` is the
+    hash of the page it was seen on, or 0 if it was seen on pages that differ.
     """
 
     container: str
@@ -72,6 +83,7 @@ class Part(NamedTuple):
     repeated: bool
     fixed: int
     page: int
+    size: int
 
     @property
     def template(self) -> bool:
@@ -80,10 +92,20 @@ class Part(NamedTuple):
 
 
 def _label(tag: str, attributes: str) -> str:
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split()
-    words = {w for n in names for w in (n, *re.split(r"[-_]+", n))}
-    bad = tag in BOILERPLATE_TAGS or (tag not in WHOLE_TAGS and words & BOILERPLATE_NAMES)
-    return f"!{tag}" if bad else ".".join([tag, *sorted(n for n in names if not re.search(r"\d", n))])
+    """The tag with its classes, or with a ! in front if it isn't part of an article.
+
+    Ids and names with digits often differ on every page, so they don't tell containers apart.
+    """
+    names = [(m[0].lower(), name) for m in _NAMES.findall(attributes) for name in "".join(m[1:]).lower().split()]
+    bad = tag in BOILERPLATE_TAGS or (tag not in NEVER_JUDGED and any(_is_boilerplate(n) for _, n in names))
+    return f"!{tag}" if bad else ".".join([tag, *sorted(
+        n for kind, n in names if kind == "class" and not re.search(r"\d", n))])
+
+
+@lru_cache(1 << 14)
+def _is_boilerplate(name: str) -> bool:
+    words = set(re.findall(r"[^\W\d_]+", name))
+    return bool(words & BOILERPLATE_NAMES) and words <= BOILERPLATE_NAMES | LAYOUT_WORDS
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -150,7 +172,7 @@ def page_wrapper(blocks: list[Block]) -> list[Part]:
     page = xxhash.xxh64_intdigest("\0".join(b.text for b in clean)) >> 1 or 1
     for b in clean:
         key = _hash(b)
-        parts[key] = Part(b.container, False, key in parts, key, page)
+        parts[key] = Part(b.container, False, key in parts, key, page, len(b.text))
     return list(parts.values())
 
 
@@ -159,7 +181,7 @@ def _merged(one: list[Part], other: list[Part], fixed: int = 0) -> Part:
     both = one + other
     return Part(both[0].container, all(p.optional for p in one) or all(p.optional for p in other),
                 max(len(one), len(other)) > 1 or any(p.repeated for p in both), fixed,
-                both[0].page if len({p.page for p in both}) == 1 else 0)
+                both[0].page if len({p.page for p in both}) == 1 else 0, both[0].size)
 
 
 def align(one: list[Part], other: list[Part]) -> list[Part]:
@@ -172,7 +194,17 @@ def align(one: list[Part], other: list[Part]) -> list[Part]:
     for inside in (False, True):
         x, y = ([p for p in parts if _in_article(p.container) == inside] for parts in (one, other))
         result += _aligned(x, y) if x and y else x or y
-    return result
+    return _simplified(result) if len(result) > MAX_PARTS else result
+
+
+def _simplified(parts: list[Part]) -> list[Part]:
+    """One part for all text of the same tags that isn't the site's."""
+    groups: dict[str, list[Part]] = {}
+    for p in parts:
+        plain = re.sub(r"\.[^/]*", "", p.container)
+        groups.setdefault(str(p.fixed) if p.template else plain, []).append(
+            p if p.template else p._replace(container=plain))
+    return [_merged(g, g, g[0].fixed if g[0].template else 0) for g in groups.values()]
 
 
 def _aligned(one: list[Part], other: list[Part]) -> list[Part]:
@@ -243,37 +275,63 @@ def article_blocks(blocks: list[Block], root: str, template: Collection[int] = (
     return kept[::-1]
 
 
-def _fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One wrapper for each host among the pages of a partition."""
-    wrappers: dict[str, list[Part]] = {}
-    for frame in frames:
-        for host, page in zip(frame["host"], frame["html"]):
-            new = page_wrapper(page_blocks(page))
-            wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-    if wrappers:
-        yield _as_frame(wrappers)
+class Site(NamedTuple):
+    """What the pages of a host have in common.
 
+    ``pages`` holds hashes of up to ``SITE_PAGES`` different pages, ``chars`` and ``count``
+    the length and the number of all.
+    """
 
-def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One wrapper for each host among the wrappers of a partition."""
-    wrappers: dict[str, list[Part]] = {}
-    for frame in frames:
-        for host, parts in zip(frame["host"], frame["parts"]):
-            new = [Part(**(p if isinstance(p, dict) else p.asDict())) for p in parts]
-            wrappers[host] = align(wrappers[host], new) if host in wrappers else new
-    if wrappers:
-        yield _as_frame(wrappers)
+    parts: list[Part]
+    pages: list[int]
+    chars: int
+    count: int
+
+    def joined(self, other: Site) -> Site:
+        return Site(align(self.parts, other.parts), sorted({*self.pages, *other.pages})[:SITE_PAGES],
+                    self.chars + other.chars, self.count + other.count)
 
+    def template(self) -> list[int]:
+        """Hashes of the texts that belong to the site.
 
-def _as_frame(wrappers: dict[str, list[Part]]) -> pd.DataFrame:
-    return pd.DataFrame({"host": list(wrappers), "parts": [
-        [p._asdict() for p in parts] for parts in wrappers.values()],
-        "root": [article_root(parts) for parts in wrappers.values()],
-        "template": [[p.fixed for p in parts if p.template] for parts in wrappers.values()]})
+        A few pages that share most of their text are versions of one article, which
+        belongs to them all.
+        """
+        shared = [p for p in self.parts if p.template]
+        few = len(self.pages) < SITE_PAGES and 2 * self.count * sum(p.size for p in shared) > self.chars
+        return [] if few else [p.fixed for p in shared]
+
+
+def _site_of(page: str) -> Site:
+    parts = page_wrapper(page_blocks(page))
+    return Site(parts, sorted({p.page for p in parts}), sum(p.size for p in parts), 1)
+
+
+def _fold(hosts: Iterator[tuple[str, Site]]) -> Iterator[pd.DataFrame]:
+    """One row for each host among the pages or sites of a partition."""
+    sites: dict[str, Site] = {}
+    for host, site in hosts:
+        sites[host] = sites[host].joined(site) if host in sites else site
+    if sites:
+        yield pd.DataFrame({
+            "host": list(sites), "parts": [[p._asdict() for p in s.parts] for s in sites.values()],
+            **{name: [getattr(s, name) for s in sites.values()] for name in ("pages", "chars", "count")},
+            "root": [article_root(s.parts) for s in sites.values()],
+            "template": [s.template() for s in sites.values()]})
+
+
+def _fold_pages(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _fold((host, _site_of(page)) for frame in frames for host, page in zip(frame["host"], frame["html"]))
+
+
+def _fold_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _fold((row.host, Site([Part(**(p if isinstance(p, dict) else p.asDict())) for p in row.parts],
+                                 list(row.pages), row.chars, row.count_))
+                 for frame in frames for row in frame.rename(columns={"count": "count_"}).itertuples())
 
 
 _LAYOUT = """host string, parts array<struct<container: string, optional: boolean, repeated: boolean,
-             fixed: long, page: long>>, root string,
+             fixed: long, page: long, size: long>>, pages array<long>, chars long, count long, root string,
              template array<long>"""
 
 

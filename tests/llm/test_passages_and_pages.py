@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -192,3 +193,36 @@ def test_token_files_are_read_in_ranges(spark, tmp_path):
     assert sorted(map(tuple, tokens.count_tokens(files, 9, "<u2", 100).collect())) == want
     assert tokens.separators_in_files(files, 9, "<u2", 100).rdd.getNumPartitions() == 59
     assert tokens.count_tokens(files.limit(0), 9).count() == 0
+
+
+def test_versions_of_one_article(spark):
+    page = "<div class=story><h1>Town</h1><p>{text}<p>It has {n} people.<p>{more}</div>"
+    pages = [page.format(text=words(40, 30), more=words(41, 20), n=n) for n in (5, 6)]
+    want = [f"Town\n\n{words(40, 30)}\n\nIt has {n} people.\n\n{words(41, 20)}" for n in (5, 6)]
+    assert page_texts(spark, *pages) == want
+    assert page_texts(spark, *pages, f"<div class=story><p>{words(42, 40)}</div>")[:2] == want
+
+
+def test_headings_and_sections_named_like_boilerplate(spark):
+    page = """<article><h2 id="Social_structure">Bees {n}</h2><section id="related-work"><p class="ad-hoc">They dance {n}.
+        </section><div class="related-posts">Wasps</div><div id="ad-slot-{n}">Buy</div></article>"""
+    assert page_texts(spark, *[page.format(n=n) for n in range(3)]) == [
+        f"Bees {n}\n\nThey dance {n}." for n in range(3)]
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<a b='x", "<!", "<a =\"\" '", "<p><b"])
+def test_long_broken_pages_take_linear_time(piece):
+    begun = time.monotonic()
+    html.page_blocks("Start<p>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - begun < 20
+
+
+def test_wrapper_of_many_different_pages_stays_small():
+    site = None
+    for n in range(1000):
+        name = "".join(chr(97 + int(d)) for d in str(n))
+        page = html._site_of(f"""<div id=top>Our site</div><div class="body-{name}" id="town-{name}"><div class={name}>
+            <h1>Town {n}</h1><p>Text {words(n, 5)}</div><div class="x{name}">And {n}</div></div>""")
+        site = site.joined(page) if site else page
+    assert len(site.parts) <= html.MAX_PARTS
+    assert html.article_root(site.parts) == "" and len(site.template()) == 1
