@@ -152,8 +152,9 @@ def repeated_runs(documents: DataFrame, length: int = LENGTH, piece: int = PIECE
 
     ``documents`` has the columns ``row`` and ``text``. Rows without any are left out.
     """
-    every = stored(documents.select("row", F.explode(cells(F.col("text"), length, piece, cell))
-                                    .alias("c")).select("row", "c.*"), "cells")
+    # Finding the cells twice takes less than writing them all: most are not repeated.
+    every = documents.select("row", F.explode(cells(F.col("text"), length, piece, cell)).alias("c")).select(
+        "row", "c.*")
     cores = stored(every.groupBy("core").agg(F.count("*").alias("all")).where("`all` > 1"), "cores")
     shared = stored(every.join(cores, "core"), "shared-cells")
     spans = stored(shared.groupBy("core", "span").agg(
