@@ -25,6 +25,7 @@ DOCS_PER_LANGUAGE = 5_000
 GRAM_BITS = 16
 SMOOTHING = 0.5
 EM_STEPS = 10
+PORTION_BYTES = 1 << 18
 PENALTY = 2.0
 LEAST_LIKELIHOOD = 1e-5
 
@@ -115,7 +116,27 @@ def language_mixture(text: Column, model) -> Column:
                  pa.array(share, pa.float64()), pa.array(sets, pa.list_(pa.string()))],
                 ["language", "score", "languages"])
 
-    return infer(F.when(text.rlike(r"\p{L}"), F.lower(text)))
+    # Spark repeats the step for each use of its result unless it is marked like this.
+    return infer.asNondeterministic()(F.when(text.rlike(r"\p{L}"), F.lower(text)))
+
+
+def _word_likelihoods(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                      log_frequency: np.ndarray) -> np.ndarray:
+    """How likely each word is in each language, next to its best one.
+
+    Words are taken in portions, so a long text needs little more memory than its words.
+    """
+    likely = np.empty((len(starts), log_frequency.shape[1]), np.float32)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + PORTION_BYTES)))
+        begin, end = starts[first], ends[last - 1]
+        sums = np.zeros((end - begin + 1, likely.shape[1]))
+        np.cumsum(log_frequency[_grams(data[begin:end])], axis=0, dtype=np.float64, out=sums[1:])
+        part = sums[ends[first:last] - begin] - sums[starts[first:last] - begin]
+        likely[first:last] = np.exp(part - part.max(axis=1, keepdims=True))
+        first = last
+    return np.maximum(likely, LEAST_LIKELIHOOD, out=likely)
 
 
 def _mixtures(data: np.ndarray, offsets: np.ndarray,
@@ -126,11 +147,7 @@ def _mixtures(data: np.ndarray, offsets: np.ndarray,
     starts, ends, owner = word_spans(data, offsets, LETTER_BYTES)
     if not len(starts) or not languages:
         return share, chosen
-    sums = np.zeros((len(data) + 1, languages))
-    np.cumsum(log_frequency[_grams(data)], axis=0, dtype=np.float64, out=sums[1:])
-    likely = sums[ends] - sums[starts]
-    likely = np.exp(likely - likely.max(axis=1, keepdims=True)).astype(np.float32)
-    np.maximum(likely, LEAST_LIKELIHOOD, out=likely)
+    likely = _word_likelihoods(data, starts, ends, log_frequency)
 
     found, first, words = np.unique(owner, return_index=True, return_counts=True)
     text = np.repeat(np.arange(len(found)), words)
