@@ -25,6 +25,7 @@ from fareflow.operators.baseline import label_surge
 from fareflow.operators.clean import clean_trips
 from fareflow.operators.dataset import stored
 from fareflow.operators.demand import attach_demand, demand_signal
+from fareflow.operators.drift import feature_drift
 from fareflow.operators.encode import fit_indexes
 from fareflow.operators.features import (add_driver_pay_ratio, add_fee_flags, add_rates,
                                          add_time_features)
@@ -68,6 +69,12 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     features.write.mode("errorifexists").parquet(path)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the stored checkpoint lies from one built from the present trips."""
+    present = build_features(tables.trips(spark, data_dir), tables.zones(spark, data_dir))
+    return feature_drift(tables.features_table(spark, data_dir), present, FEATURE_TABLE_SCHEMA.fieldNames())
+
+
 def build_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Run the whole feature job and return the written checkpoint, read back.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions import month_start
+from fareflow.operators import alternatives
 from fareflow.operators import baseline as bl
 from fareflow.operators.demand import attach_demand, demand_signal
 from fareflow.operators.explore import DAY_NAMES
@@ -88,6 +89,11 @@ def combined_surge_demand_label(spark: SparkSession, data_dir: str) -> DataFrame
         "request_datetime", "PULocationID", "is_surge", "high_demand", "surge_and_demand")
 
 
+def surge_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often riders could have avoided a surge price by switching platform or waiting."""
+    return alternatives.surge_alternatives(tables.labelled(spark, data_dir))
+
+
 def top_surge_zones(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` pick-up zones with the most surge trips, with share, name and borough."""
     per_zone = (_labelled_only(spark, data_dir).groupBy("PULocationID")

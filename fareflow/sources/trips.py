@@ -12,12 +12,19 @@ which keeps parquet column pruning and filter pushdown.
 
 from __future__ import annotations
 
+import json
 from collections import OrderedDict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fareflow.schema import PLACE_SCHEMA, TRIP_SCHEMA
 from fareflow.session import ensure_utc
@@ -59,12 +66,16 @@ def group_files_by_schema(spark: SparkSession,
                           files: list[str]) -> "OrderedDict[str, tuple[T.StructType, list[str]]]":
     """Group files whose footers declare the same schema.
 
-    Each file's schema comes from its footer only, and many footers are read at
-    once. Returns ``{schema_json: (schema, [files])}`` in first-seen order.
+    Each file's schema comes from its footer only. The footers of a few files are read by
+    one Spark call each, all at once; those of more files by the tasks of a single job.
+    Returns ``{schema_json: (schema, [files])}`` in first-seen order.
     """
     groups: OrderedDict[str, tuple[T.StructType, list[str]]] = OrderedDict()
-    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    if len(files) > FOOTERS_AT_ONCE and _arrow_reads(files[0]):
+        schemas = _schemas_read_in_tasks(spark, files)
+    else:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
     for f, schema in zip(files, schemas):
         key = schema.json()
         if key not in groups:
@@ -73,6 +84,44 @@ def group_files_by_schema(spark: SparkSession,
     return groups
 
 
+def _open(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path, safe="/:@%"))
+
+
+def _arrow_reads(path: str) -> bool:
+    """Whether the path's store is one that Arrow knows; Spark knows more."""
+    try:
+        return _open(path)[0] is not None
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        return False
+
+
+def _schemas_read_in_tasks(spark: SparkSession, files: list[str]) -> list[T.StructType]:
+    """The Spark schema of each file, in order; only these come back to the driver."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column("path").to_pylist():
+                store, name = _open(path)
+                with store.open_input_file(name) as file:
+                    schema = pq.read_schema(file).remove_metadata()
+                found.append(_nullable(from_arrow_schema(schema, prefer_timestamp_ntz=True)).json())
+            yield pa.RecordBatch.from_pydict({"path": batch.column("path"), "schema": found})
+
+    paths = spark.createDataFrame([(f,) for f in files], "path string")
+    tasks = -(-len(files) // FOOTERS_AT_ONCE)
+    rows = paths.repartition(tasks, "path").mapInArrow(read, "path string, schema string").collect()
+    known = {r.path: r.schema for r in rows}
+    parsed = {text: T.StructType.fromJson(json.loads(text)) for text in set(known.values())}
+    return [parsed[known[f]] for f in files]
+
+
+def _nullable(schema: T.StructType) -> T.StructType:
+    """Files read by Spark have nullable columns, whatever their footer says."""
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+
+
 def align_to_schema(df: DataFrame, target: T.StructType = TRIP_SCHEMA,
                     strict: bool = False) -> DataFrame:
     """One projection that casts ``df`` to ``target`` by column name.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareflow.schema import TRIP_SCHEMA
 from fareflow.operators.profile import repeated_rows
+from fareflow.sources import trips as trip_sources
 from fareflow.sources.lookups import read_zones
 from fareflow.sources.trips import (discover_parquet_files, group_files_by_schema,
                                     load_trips, schema_drift, source_schema)
@@ -177,3 +178,12 @@ def test_zones_from_csv(spark, small_dir, tmp_path):
     stored = read_zones(spark, f"{small_dir}/taxi_zones.parquet")
     stored.toPandas().to_csv(f"{tmp_path}/zones.csv", index=False)
     assert sorted(read_zones(spark, f"{tmp_path}/zones.csv").collect()) == sorted(stored.collect())
+
+
+def test_many_footers_are_read_in_tasks(spark, drift_folder, monkeypatch):
+    files = discover_parquet_files(spark, [drift_folder])
+    few = group_files_by_schema(spark, files)
+    monkeypatch.setattr(trip_sources, "FOOTERS_AT_ONCE", 2)
+    many = group_files_by_schema(spark, files)
+    assert list(many.items()) == list(few.items())
+    assert load_trips(spark, drift_folder).count() == 15
