@@ -8,11 +8,12 @@ from fareflow.llm import queries
 
 DOCUMENT_JOBS = [queries.document_fingerprints, queries.document_secrets, queries.document_licenses,
                  queries.length_buckets, queries.repeated_passages, queries.near_duplicates,
-                 queries.document_languages]
+                 queries.document_languages, queries.document_toxicity]
 OTHER_JOBS = [queries.benchmark_leaks, queries.page_texts, corpus_pipeline.run]
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
+    "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
 
