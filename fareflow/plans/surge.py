@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.config import SURGE
 from fareflow.functions import month_start
 from fareflow.operators import alternatives
 from fareflow.operators import baseline as bl
 from fareflow.operators.demand import attach_demand, demand_signal
 from fareflow.operators.explore import DAY_NAMES
+from fareflow.operators.fares import with_expected_fare
 from fareflow.operators.features import add_driver_pay_ratio
 from fareflow.plans import tables
 from fareflow.sources.lookups import attach_zone, zones_are_small
@@ -89,6 +91,17 @@ def combined_surge_demand_label(spark: SparkSession, data_dir: str) -> DataFrame
         "request_datetime", "PULocationID", "is_surge", "high_demand", "surge_and_demand")
 
 
+def expected_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned trip's fare against that of like trips, and whether either measure calls it a surge."""
+    trips = with_expected_fare(tables.labelled(spark, data_dir)).withColumn(
+        "fare_ratio", F.col("base_passenger_fare") / F.col("expected_fare"))
+    return trips.select(
+        "hvfhs_license_num", "PULocationID", "DOLocationID", "request_datetime", "trip_miles", "trip_time",
+        "base_passenger_fare", "expected_fare", "fare_ratio",
+        (F.col("fare_ratio") >= SURGE.threshold).cast("int").alias("surge_by_fare"),
+        F.col("is_surge").alias("surge_by_mile"))
+
+
 def surge_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often riders could have avoided a surge price by switching platform or waiting."""
     return alternatives.surge_alternatives(tables.labelled(spark, data_dir))
