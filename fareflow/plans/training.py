@@ -10,11 +10,14 @@ that the many passes a tree fit makes read files, not the lineage.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.operators import boosting
 from fareflow.operators import dataset as ds
 from fareflow.operators import evaluate as ev
 from fareflow.operators import models as ml
@@ -24,8 +27,7 @@ from fareflow.plans.reduce import fit_components
 from fareflow.schema import FEATURE_SETS, FULL_23, LABEL, MANUAL_16
 from fareflow.session import new_work_path
 
-BOOST_SAMPLE_FRACTION = 0.1
-SAMPLE_SEED = 7
+COMPONENTS = 18
 CATEGORY_BINS = 512
 # Boosting settings searched on the manual feature set.
 SEARCH_GRID = {
@@ -75,19 +77,12 @@ def one_hot_zone_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "DOLocationID_vec", LABEL)
 
 
-def prepared_splits(spark: SparkSession, data_dir: str, features: list[str],
-                    sample_fraction: float = 1.0) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Validated, weighted, assembled and split checkpoint rows.
-
-    Weights use all checkpoint rows; ``sample_fraction`` draws a random share of the
-    checkpoint first, the same one on every run.
-    """
+def prepared_splits(spark: SparkSession, data_dir: str,
+                    features: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validated, weighted, assembled and split checkpoint rows."""
     raw = tables.features_table(spark, data_dir)
     ds.require_valid_checkpoint(raw)
-    drawn = ds.with_split(raw)
-    if sample_fraction < 1.0:
-        drawn = drawn.where(ds.row_draw(SAMPLE_SEED) < sample_fraction)
-    weighted = ml.with_label(ds.with_class_weight(drawn, ds.balanced_weights(raw)))
+    weighted = ml.with_label(ds.with_class_weight(ds.with_split(raw), ds.balanced_weights(raw)))
     rows = ds.materialize(ds.assemble(weighted, features).select(
         "split", LABEL, "label", "class_weight", "features"))
     return tuple(rows.where(F.col("split") == name).drop("split") for name in ds.SPLIT_NAMES)
@@ -239,35 +234,48 @@ def zone_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_auc double, validation_auc double, best boolean")
 
 
-def train_boosted_trees(spark: SparkSession, data_dir: str,
-                        sample_fraction: float = BOOST_SAMPLE_FRACTION) -> DataFrame:
-    """Boosted trees on full23, manual16 and the first 18 components, with early stopping."""
-    results = []
-    for name, features in (("full23", FULL_23), ("manual16", MANUAL_16), ("pca18", FULL_23)):
-        train, validation, test = prepared_splits(spark, data_dir, features, sample_fraction)
-        if name == "pca18":
-            project = fit_components(train, 18, output="features")
-            train, validation, test = (ds.materialize(project.transform(
-                s.withColumnRenamed("features", "raw_features"))) for s in
-                (train, validation, test))
-        model = ml.fit_boosted(train, validation)
-        model.write().save(new_work_path(spark, f"boosted_{name}"))
-        q = ml.quality(_scored_splits(model, {"train": train, "validation": validation,
-                                              "test": test}), ["split"])
-        results.append(q.select(F.lit(name).alias("feature_set"), "split", "rows", "auc",
-                                "accuracy", "f1",
-                                F.lit(model.getNumTrees).cast("int").alias("best_iteration")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+def train_boosted_trees(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        how: boosting.Boosting = boosting.Boosting()) -> DataFrame:
+    """Boosted trees on the full set, the manual set and the first 18 principal components.
+
+    Each model stops when the loss on the validation rows no longer falls. Trees take rows
+    that lack a feature; the components can't be computed for those, so ``pca18`` skips them.
+    The models are saved below ``model_path`` (by default a new path in the shared folder),
+    each under the name of its feature set.
+    """
+    path = model_path or new_work_path(spark, "boosted_trees")
+    raw = tables.features_table(spark, data_dir)
+    ds.require_valid_checkpoint(raw)
+    rows = ml.with_label(ds.with_class_weight(ds.with_split(raw), ds.balanced_weights(raw)))
+    rows = rows.withColumns({"row_key": F.xxhash64(*ds.FILE_PLACE), "complete": ds.all_valid(FULL_23)})
+    sets = {"full23": FULL_23, "manual16": MANUAL_16}
+    for name, features in sets.items():
+        rows = VectorAssembler(inputCols=features, outputCol=name, handleInvalid="keep").transform(rows)
+    rows = ds.materialize(rows.select("split", "label", "class_weight", "row_key", "complete", *sets))
+
+    def rate(name: str) -> DataFrame:
+        if name in sets:
+            named, width = rows.withColumnRenamed(name, "features"), len(sets[name])
+        else:
+            named, width = rows.where("complete").withColumnRenamed("full23", "raw_features"), COMPONENTS
+            train = named.where("split = 'train'").withColumnRenamed("raw_features", "features")
+            named = fit_components(train, width, output="features").transform(named)
+        model = boosting.fit(named, width, how)
+        model.save(spark, f"{path}/{name}")
+        rated = ds.per_split(ml.quality(model.score(named), ["split"]), ["rows"])
+        return rated.select(F.lit(name).alias("feature_set"), "split", "rows", "auc", "accuracy", "f1",
+                            F.lit(model.rounds).alias("best_iteration"))
+
+    names = [*sets, "pca18"]
+    return reduce(DataFrame.unionByName, ml.fit_many(rate, [{"name": n} for n in names], len(names)))
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str,
                           parallelism: int = 8) -> DataFrame:
     """Validation AUC of boosted trees over the 81-point grid; the best point flagged.
 
-    Every point has the rounds and the early stopping of ``train_boosted_trees``.
+    Each point is fitted by ``pyspark.ml``, whose level-wise trees need fewer passes over the
+    rows than those of ``train_boosted_trees``; 81 fits of the latter would take hours.
     """
     train, validation, _ = prepared_splits(spark, data_dir, MANUAL_16)
     settings = [{"learning_rate": lr, "min_rows_per_leaf": mr, "feature_fraction": ff,

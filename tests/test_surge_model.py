@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.operators import dataset as ds
 from fareflow.operators.baseline import label_surge
+from fareflow.operators.boosting import BoostedTrees, Boosting
 from fareflow.operators.features import add_rates, add_time_features
 from fareflow.plans import evaluation, surge_model, tables, training
 from fareflow.schema import FULL_23, LABEL, MANUAL_16, PLACE
@@ -145,11 +146,17 @@ def short_boosting(monkeypatch):
     monkeypatch.setitem(training.ml.BOOST_PARAMS, "maxIter", 3)
 
 
-def test_boosted_trees_rate_three_feature_sets(spark, small_dir, short_boosting):
-    rows = training.train_boosted_trees(spark, small_dir, sample_fraction=1.0).collect()
-    assert {(r.feature_set, r.split) for r in rows} == {
+def test_boosted_trees_rate_three_feature_sets(spark, small_dir, tmp_path):
+    rows = training.train_boosted_trees(spark, small_dir, f"{tmp_path}/models", Boosting(rounds=3)).toPandas()
+    assert set(zip(rows.feature_set, rows.split)) == {
         (f, s) for f in ("full23", "manual16", "pca18") for s in ds.SPLIT_NAMES}
-    assert all(1 <= r.best_iteration <= 3 and 0 <= r.auc <= 1 for r in rows)
+    assert rows.best_iteration.between(1, 3).all() and rows.auc.between(0, 1).all()
+    total = rows.groupby("feature_set").rows.sum()
+    features = tables.features_table(spark, small_dir)
+    assert total.full23 == total.manual16 == features.count()
+    assert total.pca18 == features.where(ds.all_valid(FULL_23)).count()
+    saved = BoostedTrees.load(spark, f"{tmp_path}/models/manual16")
+    assert saved.rounds == rows[rows.feature_set == "manual16"].best_iteration.iloc[0]
 
 
 def test_search_flags_the_best_setting(spark, small_dir, short_boosting, monkeypatch):
