@@ -254,12 +254,15 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, model_path: str | No
     rows = ds.materialize(rows.select("split", "label", "class_weight", "row_key", "complete", *sets))
 
     def rate(name: str) -> DataFrame:
-        if name in sets:
-            named, width = rows.withColumnRenamed(name, "features"), len(sets[name])
-        else:
-            named, width = rows.where("complete").withColumnRenamed("full23", "raw_features"), COMPONENTS
-            train = named.where("split = 'train'").withColumnRenamed("raw_features", "features")
-            named = fit_components(train, width, output="features").transform(named)
+        source = name if name in sets else "full23"
+        named, width = rows.withColumnRenamed(source, "features"), len(sets[source])
+        if name not in sets:
+            named = named.where("complete")
+            train = named.where("split = 'train'")
+            # One row has no components, but neither does a model learn from it.
+            if len(train.take(2)) == 2:
+                project = fit_components(train, COMPONENTS, output="features")
+                named, width = project.transform(named.withColumnRenamed("features", "raw_features")), COMPONENTS
         model = boosting.fit(named, width, how)
         model.save(spark, f"{path}/{name}")
         rated = ds.per_split(ml.quality(model.score(named), ["split"]), ["rows"])

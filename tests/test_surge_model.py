@@ -159,6 +159,16 @@ def test_boosted_trees_rate_three_feature_sets(spark, small_dir, tmp_path):
     assert saved.rounds == rows[rows.feature_set == "manual16"].best_iteration.iloc[0]
 
 
+def test_boosted_trees_report_splits_without_rows(spark, small_dir, tmp_path):
+    features = tables.features_table(spark, small_dir)
+    kind = features.schema["high_demand"].dataType
+    features.withColumn("high_demand", F.lit(None).cast(kind)).write.parquet(f"{tmp_path}/surge_features.parquet")
+    rows = training.train_boosted_trees(spark, str(tmp_path), how=Boosting(rounds=1)).toPandas()
+    empty = rows[rows.feature_set == "pca18"]
+    assert len(rows) == 9 and len(empty) == 3 and (empty.rows == 0).all()
+    assert empty[["auc", "accuracy", "f1"]].isna().all(axis=None) and (rows.best_iteration == 1).all()
+
+
 def test_search_flags_the_best_setting(spark, small_dir, short_boosting, monkeypatch):
     monkeypatch.setattr(training, "SEARCH_GRID", {
         "learning_rate": [0.05, 0.1], "min_rows_per_leaf": [50], "feature_fraction": [0.7], "row_fraction": [0.8, 0.9]})
