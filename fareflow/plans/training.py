@@ -216,7 +216,8 @@ def zone_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ds.assemble(one_hot_zones(ds.assemble(rows, categories + others, "category")),
                        [f"{c}_vec" for c in ZONE_COLUMNS] + others, "one_hot")
     encodings = {"category": {"maxBins": max(CATEGORY_BINS, most)}, "number": {}, "one_hot": {}}
-    rows = ds.materialize(rows.select("split", "label", "class_weight", *encodings))
+    # A tree keeps a number for each indicator of each row, so no task may get too many rows.
+    rows = ds.materialize(ds.spread(rows.select("split", "label", "class_weight", *encodings), raw.count()))
 
     def rate(encoding: str) -> tuple:
         named = rows.withColumnRenamed(encoding, "features")

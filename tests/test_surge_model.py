@@ -116,6 +116,19 @@ def test_zone_encodings_share_the_rows(spark, small_dir):
         min(found.values(), key=lambda r: (-r.validation_auc, r.encoding)).encoding]
 
 
+def test_zone_encodings_bound_the_rows_of_a_task(spark, small_dir, monkeypatch):
+    most, fit_tree = [], training.ml.fit_tree
+
+    def fit(rows, **how):
+        most.append(max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()))
+        return fit_tree(rows, **how, maxDepth=1)
+
+    monkeypatch.setattr(ds, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(training.ml, "fit_tree", fit)
+    assert training.zone_encoding_comparison(spark, small_dir).count() == 3
+    assert len(most) == 3 and max(most) <= 40
+
+
 def test_categories_group_zones_whatever_their_ids(spark):
     """Odd zones surge: a single cut finds them among categories, but not among numbers."""
     from fareflow.operators import models as ml
