@@ -9,6 +9,7 @@ prefix scan) carry on what each block leaves open.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -22,6 +23,7 @@ from fareflow.llm.tables import stored
 
 BLOCK_TOKENS = 1 << 22
 MAX_TASKS = 10_000
+COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
 
 def separators(content: Column, eod: int, dtype: str = "<u2",
@@ -47,8 +49,12 @@ def separators(content: Column, eod: int, dtype: str = "<u2",
     return search(content)
 
 
+def _place(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path, safe="/:@"))
+
+
 def _read(path: str, start: int, size: int) -> bytes:
-    store, name = FileSystem.from_uri(quote(path, safe="/:@"))
+    store, name = _place(path)
     with store.open_input_file(name) as file:
         data = file.read_at(size, start)
     if len(data) != size:
@@ -56,11 +62,38 @@ def _read(path: str, start: int, size: int) -> bytes:
     return data
 
 
+def separators_in_compressed_files(files: DataFrame, eod: int, dtype: str = "<u2",
+                                   block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """The blocks of compressed files given by ``path``: (path, block, n, ends).
+
+    Such a file can only be read from its start, so it is one task's work. No more than a
+    block of it is in memory at once.
+    """
+    layout = pa.schema([("path", pa.string()), ("block", pa.int64()), ("n", pa.int64()),
+                        ("ends", pa.list_(pa.int64()))])
+    width = np.dtype(dtype).itemsize
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            store, name = _place(path)
+            with store.open_input_stream(name) as file:
+                content = io.BufferedReader(file)
+                for block, data in enumerate(iter(lambda: content.read(block_tokens * width), b"")):
+                    if len(data) % width:
+                        raise ValueError(f"{path} doesn't hold whole tokens of type {dtype}")
+                    tokens = np.frombuffer(data, dtype)
+                    yield pa.RecordBatch.from_pylist([{
+                        "path": path, "block": block, "n": len(tokens),
+                        "ends": np.flatnonzero(tokens == eod)}], layout)
+
+    return files.select("path").mapInArrow(search, "path string, block long, n long, ends array<long>")
+
+
 def separators_in_files(files: DataFrame, eod: int, dtype: str = "<u2",
                         block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """The blocks of files given by ``path`` and ``length``: (path, block, n, ends).
 
-    Each block is read on its own, so tasks share a large file.
+    Each block is read on its own, so tasks share a large file unless it is compressed.
     """
     width = np.dtype(dtype).itemsize
     size = block_tokens * width
@@ -77,12 +110,19 @@ def separators_in_files(files: DataFrame, eod: int, dtype: str = "<u2",
             yield pa.array(found, pa.struct([("n", pa.int64()), ("ends", pa.list_(pa.int64()))]))
 
     filled = files.where("length > 0").select("path", "length")
-    count = filled.agg(F.sum(F.ceil(F.col("length") / size))).first()[0] or 1
+    packed = F.col("path").rlike(COMPRESSED)
+    count, archives = filled.agg(F.sum(F.when(~packed, F.ceil(F.col("length") / size))),
+                                 F.count_if(packed)).first()
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(size)))
     # A number of partitions keeps Spark from joining these small rows into one task.
-    blocks = filled.select("path", "length", starts.alias("start")).repartition(min(int(count), MAX_TASKS))
-    return blocks.select("path", F.expr(f"start div {size}").alias("block"),
-                         search("path", "start", "length").alias("b")).select("path", "block", "b.*")
+    blocks = filled.where(~packed).select("path", "length", starts.alias("start")).repartition(
+        min(int(count or 1), MAX_TASKS))
+    found = blocks.select("path", F.expr(f"start div {size}").alias("block"),
+                          search("path", "start", "length").alias("b")).select("path", "block", "b.*")
+    if not archives:
+        return found
+    whole = filled.where(packed).repartition(min(archives, MAX_TASKS))
+    return found.union(separators_in_compressed_files(whole, eod, dtype, block_tokens))
 
 
 def count_tokens(files: DataFrame, eod: int, dtype: str = "<u2",
@@ -91,7 +131,8 @@ def count_tokens(files: DataFrame, eod: int, dtype: str = "<u2",
 
     ``files`` has the columns ``path`` and ``length``, as Spark's ``binaryFile`` source
     gives them, for files of any size in a store that Arrow reads (local or shared folders,
-    HDFS, S3, Google Cloud Storage). Small files may come with their ``content`` instead.
+    HDFS, S3, Google Cloud Storage). Files named ``.gz``, ``.bz2``, ``.lz4`` or ``.zst`` are
+    unpacked as they are read. Small files may come with their ``content`` instead, as it is.
     The stream goes through them in order of path.
     Returns ``document`` (its number, from 0), ``first_token`` (its place in the stream)
     and ``n_tokens``, without the identifier that ends it. Tokens after the last

@@ -1,5 +1,6 @@
 """Fingerprints, repeated passages, page texts and token counts on small, partly odd rows."""
 
+import gzip
 import hashlib
 import random
 import time
@@ -195,6 +196,19 @@ def test_token_files_are_read_in_ranges(spark, tmp_path):
     assert tokens.count_tokens(files.limit(0), 9).count() == 0
 
 
+def test_compressed_token_files_count_like_plain_ones(spark, tmp_path):
+    values = np.random.default_rng(3).integers(0, 12, 5000).astype("<u2")
+    counted = []
+    for name, pack in (("plain", bytes), ("packed", gzip.compress)):
+        (tmp_path / name).mkdir()
+        for i, part in enumerate(np.split(values, [1234, 1234, 3001])):
+            ending = ".gz" if name == "packed" and i != 2 else ""
+            (tmp_path / name / f"{i}{ending}").write_bytes((pack if ending else bytes)(part.tobytes()))
+        files = spark.read.format("binaryFile").load(f"{tmp_path}/{name}").select("path", "length")
+        counted.append(sorted(map(tuple, tokens.count_tokens(files, 9, "<u2", 100).collect())))
+    assert counted[0] == counted[1] and len(counted[0]) > 300
+
+
 def test_versions_of_one_article(spark):
     page = "<div class=story><h1>Town</h1><p>{text}<p>It has {n} people.<p>{more}</div>"
     pages = [page.format(text=words(40, 30), more=words(41, 20), n=n) for n in (5, 6)]
