@@ -190,6 +190,16 @@ def test_search_flags_the_best_setting(spark, small_dir, short_boosting, monkeyp
     assert next(r for r in rows if r.best).validation_auc == max(r.validation_auc for r in rows)
 
 
+def test_search_needs_no_jobs_for_each_setting(spark, small_dir, short_boosting):
+    context = spark.sparkContext
+    context.setJobGroup("search", "grid")
+    try:
+        assert training.hyperparameter_search(spark, small_dir).count() == 81
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("search")) < 81
+
+
 def test_ablation_and_forest(spark, small_dir):
     rows = {r.feature_set: r for r in training.feature_set_ablation(spark, small_dir).collect()}
     assert {n: r.features for n, r in rows.items()} == {"full23": 23, "no_rates21": 21, "manual16": 16}
